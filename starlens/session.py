@@ -8,8 +8,10 @@ gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +20,17 @@ OUTPUT_DIR_KEY = "starlens.output.dir"
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "starlens", extra: dict | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC time and no web UI."""
+    """A session with adaptive execution, UTC time and no web UI.
+
+    A local session also puts this package on the Python workers' path, so
+    pandas functions defined here can be unpickled; a cluster ships it with
+    ``--py-files``.
+    """
+    if master.startswith("local"):
+        root = str(Path(__file__).resolve().parent.parent)
+        paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+        if root not in paths:
+            os.environ["PYTHONPATH"] = os.pathsep.join([root, *paths])
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from compare import assert_same
-from starlens.operators import explore, profile
+from starlens.operators import explore, profile, timeseries
 
 CASES = [
     (explore, "city_star_variance"), (explore, "top_variance_cities"),
@@ -24,7 +24,9 @@ CASES = [
     "review_text_length", "state_mean_stars", "null_profile", "describe_columns",
     "value_counts", "histogram_columns", "time_histogram", "star_density", "box_stats",
     "review_count_spread_by_open", "correlation_matrix", "stars_review_count_trend",
-    "pair_bins", "review_date_parts")]
+    "pair_bins", "review_date_parts")] + [(timeseries, n) for n in (
+    "monthly_review_counts", "sentiment_series", "regression_frame", "seasonal_pivot",
+    "top_business_series", "smooth_simple", "smooth_holt", "evaluate_baseline")]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
