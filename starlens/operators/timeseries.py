@@ -110,8 +110,7 @@ def fill_gaps(series: DataFrame, key: str) -> DataFrame:
     months = span.select(key, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH")))
                          .alias("period"))
     return (months.join(series, [key, "period"], "left")
-            .select(key, "period", F.coalesce(F.col("value"), F.lit(0)).cast("long")
-                    .alias("value")))
+            .select(key, "period", F.coalesce(F.col("value"), F.lit(0)).alias("value")))
 
 
 def regression_frame(series: DataFrame, key: str = "business_id", lags: int = 3,
@@ -122,11 +121,11 @@ def regression_frame(series: DataFrame, key: str = "business_id", lags: int = 3,
     s = fill_gaps(series, key) if gaps else series
     w = Window.partitionBy(key).orderBy("period")
     month = F.month("period")
-    out = s.select(key, "period", F.col("value").cast("long").alias("value"),
+    out = s.select(key, "period", "value",
                    month.alias("month"), F.quarter("period").alias("quarter"),
                    F.sin(2 * math.pi * month / 12).alias("yearly_sine"),
                    F.cos(2 * math.pi * month / 12).alias("yearly_cosine"),
-                   *[F.lag("value", i).over(w).cast("long").alias(f"lag_{i}")
+                   *[F.lag("value", i).over(w).alias(f"lag_{i}")
                      for i in range(1, lags + 1)],
                    F.row_number().over(w).alias("_pos"),
                    F.count(F.lit(1)).over(Window.partitionBy(key)).alias("_len"))

@@ -106,7 +106,8 @@ def test_lag_regression_recovers_coefficients(spark):
         for t in range(3, 40):
             month = (t % 12) + 1
             y.append(2.0 + 0.5 * y[-1] + 0.2 * y[-2] - 0.1 * y[-3] + 0.3 * month)
-        rows += [(f"b{b}", dt.date(2000 + t // 12, t % 12 + 1, 1), v) for t, v in enumerate(y)]
+        rows += [(f"b{b}", dt.date(2000 + t // 12, t % 12 + 1, 1), float(v))
+                 for t, v in enumerate(y)]
     s = spark.createDataFrame(rows, "business_id string, period date, value double")
     frame = ts.regression_frame(s, lags=3)
     coef = {r.term: r.coefficient for r in ts.fit_lag_regression(frame, lags=3, h=5).collect()}
@@ -117,9 +118,9 @@ def test_lag_regression_recovers_coefficients(spark):
 
 
 def test_adf_flags_white_noise_not_random_walk():
-    rng = np.random.default_rng(1)
-    noise = rng.normal(size=200)
-    walk = np.cumsum(rng.normal(size=200))
-    s_noise, _, _ = ts.adf_statistic(noise)
-    s_walk, _, _ = ts.adf_statistic(walk)
-    assert s_noise < -3.5 and s_walk > -2.86
+    noise_rejected = walk_rejected = 0
+    for seed in range(10):
+        rng = np.random.default_rng(seed)
+        noise_rejected += ts.adf_statistic(rng.normal(size=200))[0] < -2.88
+        walk_rejected += ts.adf_statistic(np.cumsum(rng.normal(size=200)))[0] < -2.88
+    assert noise_rejected == 10 and walk_rejected <= 2
