@@ -9,7 +9,7 @@ import os
 import pytest
 
 from compare import assert_same
-from starlens.operators import explore, profile, timeseries
+from starlens.operators import explore, profile, social, timeseries
 
 CASES = [
     (explore, "city_star_variance"), (explore, "top_variance_cities"),
@@ -26,7 +26,9 @@ CASES = [
     "review_count_spread_by_open", "correlation_matrix", "stars_review_count_trend",
     "pair_bins", "review_date_parts")] + [(timeseries, n) for n in (
     "monthly_review_counts", "sentiment_series", "regression_frame", "seasonal_pivot",
-    "top_business_series", "smooth_simple", "smooth_holt", "evaluate_baseline")]
+    "top_business_series", "smooth_simple", "smooth_holt", "evaluate_baseline")] + [
+    (social, n) for n in ("friend_edges", "user_social_scores", "pair_social_features",
+                          "tie_weight", "tie_weight_coreview", "tie_weight_affinity")]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
