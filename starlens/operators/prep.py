@@ -79,10 +79,15 @@ def latest_profiles(users: DataFrame) -> DataFrame:
     """One row per user_id: the row with the largest review_count, ties by
     larger fans, then smaller friends text, then smaller name.
 
-    A grouped min_by keeps this a hash aggregate with map-side combining.
+    Rows still tied are ordered by their remaining columns, so the pick never
+    depends on row order. A grouped min_by keeps this a hash aggregate with
+    map-side combining.
     """
     cols = users.columns
-    key = F.struct(-F.col("review_count"), -F.col("fans"), F.col("friends"), F.col("name"))
+    rest = [F.col(c) for c in cols
+            if c not in ("user_id", "review_count", "fans", "friends", "name")]
+    key = F.struct(-F.col("review_count"), -F.col("fans"), F.col("friends"), F.col("name"),
+                   *rest)
     picked = users.groupBy("user_id").agg(
         F.min_by(F.struct(*[F.col(c) for c in cols if c != "user_id"]), key).alias("_p"))
     return picked.select("user_id", *[F.col(f"_p.{c}").alias(c) for c in cols if c != "user_id"])

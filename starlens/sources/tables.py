@@ -128,3 +128,22 @@ def load_tables(spark: SparkSession, base_dir: str) -> Tables:
         users=read_table(spark, base_dir, "users"),
         reviews=read_table(spark, base_dir, "reviews"),
     )
+
+
+def load_dataset(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Reads the three tables with their declared schemas, stores each one
+    under ``out_dir/<table>`` exactly as read, and returns (table, rows,
+    columns) counted from the stored copies.
+
+    Rows are kept as read: repeats, nulls and dirty text stay. A missing
+    column or a wrong type stops the job before anything is written.
+    """
+    frames = {name: read_table(spark, base_dir, name) for name in SCHEMAS}
+    counts = []
+    for name, df in frames.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        stored = spark.read.parquet(path)
+        check_schema(stored.schema, SCHEMAS[name], name)
+        counts.append((name, stored.count(), len(stored.columns)))
+    return spark.createDataFrame(counts, "table string, rows bigint, columns int")

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from compare import assert_same
-from starlens.operators import explore, profile, social, timeseries
+from starlens.operators import explore, profile, social, text, timeseries
 
 CASES = [
     (explore, "city_star_variance"), (explore, "top_variance_cities"),
@@ -28,7 +28,8 @@ CASES = [
     "monthly_review_counts", "sentiment_series", "regression_frame", "seasonal_pivot",
     "top_business_series", "smooth_simple", "smooth_holt", "evaluate_baseline")] + [
     (social, n) for n in ("friend_edges", "user_social_scores", "pair_social_features",
-                          "tie_weight", "tie_weight_coreview", "tie_weight_affinity")]
+                          "tie_weight", "tie_weight_coreview", "tie_weight_affinity")] + [
+    (text, "top_words"), (text, "category_term_weights")]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
