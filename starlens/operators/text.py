@@ -158,14 +158,18 @@ def classification_report(predictions: DataFrame) -> DataFrame:
     def weighted(x):
         return ratio(F.col(f"{x}0") * F.col("s0") + F.col(f"{x}1") * F.col("s1"), total)
 
+    def row(name, p, r, f, support):
+        return F.struct(F.lit(name).alias("class"), p.cast("double").alias("precision"),
+                        r.cast("double").alias("recall"), f.cast("double").alias("f1"),
+                        support.cast("long").alias("support"))
+
+    c = F.col
     out = m.select(F.explode(F.array(
-        F.struct(F.lit("0").alias("class"), F.col("p0").alias("precision"),
-                 F.col("r0").alias("recall"), F.col("f0").alias("f1"),
-                 F.col("s0").alias("support")),
-        F.struct(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2,
-                 (F.col("r0") + F.col("r1")) / 2, (F.col("f0") + F.col("f1")) / 2, total),
-        F.struct(F.lit("weighted avg"), weighted("p"), weighted("r"), weighted("f"), total),
+        row("0", c("p0"), c("r0"), c("f0"), c("s0")),
+        row("1", c("p1"), c("r1"), c("f1"), c("s1")),
+        row("macro avg", (c("p0") + c("p1")) / 2, (c("r0") + c("r1")) / 2,
+            (c("f0") + c("f1")) / 2, total),
+        row("weighted avg", weighted("p"), weighted("r"), weighted("f"), total),
     )).alias("row")).select("row.*")
     return out.select("class", F.col("precision").cast("double"), F.col("recall").cast("double"),
                       F.col("f1").cast("double"), F.col("support").cast("long"))
