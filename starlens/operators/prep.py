@@ -108,3 +108,13 @@ def business_categories(businesses: DataFrame) -> DataFrame:
                               F.posexplode(category_pieces(F.col("categories"))))
             .select("business_id", (F.col("pos") + 1).cast("int").alias("position"),
                     F.col("col").alias("category")))
+
+
+def city_reviews(businesses: DataFrame, reviews: DataFrame, city) -> DataFrame:
+    """The nine review columns of distinct reviews of the open businesses of
+    a city (a string matched exactly, or a DataFrame of cities); nulls stay."""
+    chosen = open_businesses(businesses, city).select("business_id")
+    return (reviews.join(chosen, "business_id", "left_semi")
+            .dropDuplicates(["review_id"])
+            .select("review_id", "user_id", "business_id", "stars", "useful", "funny", "cool",
+                    "text", "date"))

@@ -10,6 +10,7 @@ import pytest
 
 from compare import assert_same
 from starlens.operators import explore, profile, social, text, timeseries
+from starlens.plans import city
 
 CASES = [
     (explore, "city_star_variance"), (explore, "top_variance_cities"),
@@ -29,7 +30,8 @@ CASES = [
     "top_business_series", "smooth_simple", "smooth_holt", "evaluate_baseline")] + [
     (social, n) for n in ("friend_edges", "user_social_scores", "pair_social_features",
                           "tie_weight", "tie_weight_coreview", "tie_weight_affinity")] + [
-    (text, "top_words"), (text, "category_term_weights")]
+    (text, "top_words"), (text, "category_term_weights")] + [
+    (city, n) for n in ("city_drilldown", "load_city_reviews", "latest_user_profiles")]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
