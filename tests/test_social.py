@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import random
 
 import pytest
 
@@ -105,13 +106,31 @@ def test_closeness_matches_breadth_first_search(spark):
         friends[s].append(d)
     rows = [(u, ", ".join(fs), "", 0, 1) for u, fs in friends.items()] + [("lonely", "None", "", 0, 1)]
     users = _users(spark, rows)
-    got = {r.user_id: (r.reachable, r.closeness) for r in graph.closeness(users, words=1).collect()}
+    got = {r.user_id: (r.reachable, r.closeness) for r in graph.closeness(users, batch_words=1).collect()}
     want = _brute_closeness(ring, [r[0] for r in rows])
     assert set(got) == set(want)
     for u, (reach, c) in want.items():
         assert got[u][0] == reach and got[u][1] == pytest.approx(c)
 
 
+@pytest.mark.parametrize("batch_words", [1, 4096])
+def test_closeness_many_sources_in_words_and_batches(spark, batch_words):
+    rng = random.Random(5)
+    names = [f"u{i:03d}" for i in range(150)]
+    edges = [(s, rng.choice(names)) for s in names[:140] for _ in range(2)]
+    friends = collections.defaultdict(list)
+    for s, d in edges:
+        friends[s].append(d)
+    rows = [(u, ", ".join(friends[u]) or "None", "", 0, 1) for u in names]
+    users = _users(spark, rows)
+    got = {r.user_id: (r.reachable, r.closeness)
+           for r in graph.closeness(users, batch_words=batch_words).collect()}
+    want = _brute_closeness(edges, names)
+    assert set(got) == set(want)
+    for u, (reach, c) in want.items():
+        assert got[u][0] == reach and got[u][1] == pytest.approx(c)
+
+
 def test_label_propagation_two_cliques(spark):
     rows = [("a1", "a2, a3", "", 0, 1), ("a2", "a1, a3", "", 0, 1), ("a3", "a1, a2", "", 0, 1),
             ("b1", "b2, b3", "", 0, 1), ("b2", "b1, b3", "", 0, 1), ("b3", "b1, b2", "", 0, 1),
