@@ -193,8 +193,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     found = connected_components(links).withColumnRenamed("node", "rep")
 
     return (sketch.join(copies, same_set, "left")
-            .withColumn("rep", F.when(F.col("n_shingles") > 0, F.coalesce("rep", "doc_id"))
-                        .otherwise(F.col("doc_id")))
+            .withColumn("rep", F.expr("if(n_shingles > 0 AND doc_id IS NOT NULL, "
+                                      "coalesce(rep, doc_id), doc_id)"))
             .join(found, "rep", "left")
             .withColumn("component_id", F.coalesce("component", "rep"))
             .select("doc_id", "n_shingles", "component_id",
