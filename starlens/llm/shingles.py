@@ -33,10 +33,11 @@ def _draws(n: int, seed: int) -> np.ndarray:
     return _mix(np.arange(1, n + 1, dtype=np.uint64) * _BYTE_BASE + np.uint64(seed))
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
+@lru_cache(maxsize=2)
+def _byte_values(fold: bool) -> np.ndarray:
     table = _draws(256, 11)
-    table[65:91] = table[97:123]
+    if fold:
+        table[65:91] = table[97:123]
     return table
 
 
@@ -51,8 +52,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Start byte and hash of each word of ``data``."""
+def _word_hashes(data: bytes, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Start byte and hash of each word of ``data``; ``fold`` reads A-Z as a-z."""
     raw = np.frombuffer(data, dtype=np.uint8)
     space = np.ones(len(raw) + 2, dtype=bool)
     space[1:-1] = (raw == 32) | ((raw >= 9) & (raw <= 13))
@@ -61,11 +62,11 @@ def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     size = max(2 * SLICE_BYTES, 1 << int(len(raw) + 1).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_byte_values()[raw] * up[:len(raw)], out=sums[1:])
+    np.cumsum(_byte_values(fold)[raw] * up[:len(raw)], out=sums[1:])
     return start, _mix((sums[end] - sums[start]) * down[start])
 
 
-def _combine(words: np.ndarray, width: int) -> np.ndarray:
+def combine(words: np.ndarray, width: int) -> np.ndarray:
     """Hash of each run of ``width`` words."""
     factors = _draws(width, 23) | np.uint64(1)
     n = len(words) - width + 1
@@ -75,8 +76,9 @@ def _combine(words: np.ndarray, width: int) -> np.ndarray:
     return _mix(total)
 
 
-def shingle_sets(texts: Sequence[str | None], width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text, in order."""
+def word_runs(texts: Sequence[str | None], fold: bool = True) -> Iterator[np.ndarray]:
+    """The word hashes of each text, in order. Short texts are hashed together
+    to save calls; a long one is hashed alone."""
     pending: list[bytes] = []
     held = 0
     for text in texts:
@@ -84,26 +86,25 @@ def shingle_sets(texts: Sequence[str | None], width: int) -> Iterator[np.ndarray
         pending.append(data)
         held += len(data) + 1
         if held >= SLICE_BYTES:
-            yield from _slice_sets(pending, width)
+            yield from _slice_words(pending, fold)
             pending, held = [], 0
-    yield from _slice_sets(pending, width)
-
-
-def _slice_sets(parts: list[bytes], width: int) -> Iterator[np.ndarray]:
-    if not parts:
-        return
-    start, words = _word_hashes(b" ".join(parts))
-    ends = np.cumsum([len(p) + 1 for p in parts])
-    stops = np.searchsorted(start, ends)
-    low = 0
-    for high in stops:
-        own = words[low:high]
-        low = high
-        if len(own) == 0:
-            yield own
-        else:
-            hashes = np.sort(_combine(own, min(width, len(own))))
-            yield hashes[np.concatenate(([True], hashes[1:] != hashes[:-1]))]
+    yield from _slice_words(pending, fold)
+
+
+def _slice_words(parts: list[bytes], fold: bool) -> Iterator[np.ndarray]:
+    if parts:
+        start, words = _word_hashes(b" ".join(parts), fold)
+        stops = np.searchsorted(start, np.cumsum([len(p) + 1 for p in parts]))
+        yield from np.split(words, stops[:-1])
+
+
+def shingle_sets(texts: Sequence[str | None], width: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text, in order."""
+    for words in word_runs(texts):
+        if len(words):
+            words = np.sort(combine(words, min(width, len(words))))
+            words = words[np.concatenate(([True], words[1:] != words[:-1]))]
+        yield words
 
 
 def intersection_size(a: np.ndarray, b: np.ndarray) -> int:
