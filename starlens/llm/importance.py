@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.columns import seeded_uniform
 from starlens.llm import shingles
+from starlens.llm.batches import bound_text_batches
 from starlens.llm.ranks import group_ranks
 from starlens.session import cut_lineage
 from starlens.sources.tables import table_path
@@ -73,6 +74,7 @@ def resample(docs: DataFrame, target: DataFrame, share: float | None = None,
     broken by doc_id. The model, one number per bucket, is all that passes
     through Spark's driver.
     """
+    bound_text_batches(docs.sparkSession)
     labelled = (target.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
                 .agg(F.min("is_target").alias("is_target")))
     if share is None:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm import shingles
+from starlens.llm.batches import bound_text_batches
 from starlens.llm.components import connected_components
 from starlens.session import cut_lineage
 from starlens.sources.tables import table_path
@@ -165,6 +166,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     is linked with nothing and kept, its component null. Columns other than
     doc_id and text are ignored.
     """
+    bound_text_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.col("text").cast("string").alias("text"))
     sketch = cut_lineage(rows.mapInPandas(
@@ -210,5 +212,5 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` with one document of each near-duplicate component, on
     five-word shingles."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.llm.batches import bound_text_batches
 from starlens.llm.ranks import group_ranks
 from starlens.session import cut_lineage
 from starlens.sources.tables import table_path
@@ -81,6 +82,7 @@ def cut_pieces(docs: DataFrame, vocabulary_dir: str, most: int = TOKENS) -> Data
     and an end mark, cut into pieces of ``most`` ids, the first one shorter.
     A null text counts as empty and gives one piece, the end mark."""
     spark = docs.sparkSession
+    bound_text_batches(spark)
     ranks = spark.sparkContext.broadcast(_read_ranks(vocabulary_dir))
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.llm.batches import bound_text_batches
 from starlens.sources.tables import table_path
 
 # Markup: comments, elements whose content is no HTML, declarations, tags.
@@ -169,6 +170,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     A page without an article, or with null or empty HTML, has an empty text.
     Repeated rows are extracted each; other columns are ignored.
     """
+    bound_text_batches(pages.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             text = pd.Series([main_text(x) for x in pdf["html"]], dtype=object)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm import shingles
+from starlens.llm.batches import bound_text_batches
 from starlens.session import cut_lineage
 from starlens.sources.tables import table_path
 
@@ -135,6 +136,8 @@ def verdict(stats: pd.DataFrame, strata: pd.Series, chosen: dict) -> pd.Series:
 
 def measure(docs: DataFrame) -> DataFrame:
     """(doc_id, lang, counts...) of every row of ``docs``."""
+    bound_text_batches(docs.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             yield pd.concat([pdf[["doc_id", "lang"]], text_stats(pdf["text"])], axis=1)
