@@ -55,13 +55,17 @@ def from_epoch_micros(micros: Column) -> Column:
 def equal_width_bin(x: Column, lo: Column, hi: Column, bins: int | Column) -> Column:
     """Bin number 1..bins of x on [lo, hi]; the last bin is closed on the right.
 
-    A constant range is widened by 0.5 each way, as histogram tools do.
+    A constant range is widened by 0.5 each way, as histogram tools do. Bin i
+    starts at lo + (i - 1) * width; where the division rounds across that
+    edge, the value is moved to the bin whose edges hold it.
     """
     bins_c = bins if isinstance(bins, Column) else F.lit(bins)
     lo_w = F.when(lo == hi, lo - 0.5).otherwise(lo)
     hi_w = F.when(lo == hi, hi + 0.5).otherwise(hi)
     width = (hi_w - lo_w) / bins_c
-    raw = F.floor((x - lo_w) / width) + 1
+    near = F.floor((x - lo_w) / width) + 1
+    raw = (near - (x < lo_w + (near - 1) * width).cast("int")
+           + (x >= lo_w + near * width).cast("int"))
     return F.least(F.greatest(raw, F.lit(1)), bins_c).cast("int")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import category_pieces, equal_width_bin, widened_bounds
@@ -20,6 +20,7 @@ from starlens.functions.stats import QUARTILES, exact_quantiles
 from starlens.operators.prep import (
     FOCUS_CITY_SQL, distinct_reviews, focus_city, open_businesses, open_city_reviews,
     select_city)
+from starlens.session import cut_lineage
 from starlens.sources.tables import load_tables
 
 # Smallest review count of a city to be a candidate in the variance ranking.
@@ -74,7 +75,7 @@ def city_star_histograms(businesses: DataFrame, reviews: DataFrame, cities,
     rows = open_city_reviews(businesses, reviews, ["stars"], city=city_df) \
         .where(F.col("stars").isNotNull())
     bounds = rows.groupBy("city").agg(F.min("stars").alias("lo"), F.max("stars").alias("hi"))
-    counted = (rows.join(F.broadcast(bounds), "city")
+    counted = (rows.join(bounds, "city")
                .withColumn("bin", equal_width_bin(F.col("stars"), F.col("lo"), F.col("hi"), bins))
                .groupBy("city", "bin").agg(F.count(F.lit(1)).alias("count")))
     lo_w, hi_w = widened_bounds(F.col("lo"), F.col("hi"))
@@ -103,7 +104,7 @@ def count_open_cities(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Number of distinct cities with at least one reviewed open business."""
     reviewed = open_businesses(businesses).where(F.col("city").isNotNull()) \
         .select("business_id", "city") \
-        .join(reviews.select("business_id"), "business_id", "left_semi")
+        .join(reviews.select("business_id").distinct(), "business_id", "left_semi")
     return reviewed.agg(F.count_distinct("city").alias("cities"))
 
 
@@ -132,10 +133,10 @@ def reviews_per_business(reviews: DataFrame, bins: int = 500) -> DataFrame:
     per = reviews.groupBy("business_id").agg(F.count_distinct("review_id").alias("reviews"))
     lo = per.select(F.min("reviews")).scalar()
     hi = per.select(F.max("reviews")).scalar()
-    width = (hi - lo) / bins
-    raw = F.floor((F.col("reviews") - lo) / width) + 1
-    bin_no = F.when(hi == lo, F.lit(1)).otherwise(F.least(raw, F.lit(bins)))
-    return per.select("business_id", "reviews", bin_no.cast("int").alias("bin"))
+    whole = per.select("business_id", "reviews", lo.alias("lo"), hi.alias("hi"))
+    # whole numbers only, so a count on a bin's edge never slips below it
+    bin_no = F.expr(f"if(hi = lo, 1, least((reviews - lo) * {bins} div (hi - lo) + 1, {bins}))")
+    return whole.select("business_id", "reviews", bin_no.cast("int").alias("bin"))
 
 
 def top_categories(businesses: DataFrame, city=None, k: int = 10) -> DataFrame:
@@ -177,13 +178,53 @@ def top_businesses(businesses: DataFrame, reviews: DataFrame, k: int = 10) -> Da
     stored name. Names are looked up for the k winners only."""
     top = (reviews.groupBy("business_id").agg(F.count_distinct("review_id").alias("reviews"))
            .orderBy(F.col("reviews").desc(), F.col("business_id").asc()).limit(k))
-    names = businesses.select("business_id", "name")
-    return F.broadcast(top).join(names, "business_id", "left").select(
+    top = cut_lineage(top)
+    names = businesses.select("business_id", "name").join(
+        F.broadcast(top.select("business_id")), "business_id", "left_semi")
+    return top.join(names, "business_id", "left").select(
         "business_id", "name", "reviews")
 
 
+def _number(col: str) -> Column:
+    return F.when(~F.isnan(col), F.col(col))
+
+
+def city_category_star_variance(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """(city, category, star_var, count) over distinct reviews of open
+    businesses; a review counts once for each category of its business."""
+    lines = (open_businesses(businesses).where("city IS NOT NULL AND categories IS NOT NULL")
+             .select("business_id", "city",
+                     F.explode(F.array_distinct(category_pieces(F.col("categories")))).alias("category")))
+    rows = distinct_reviews(reviews, ["business_id", "stars"]).select("business_id", _number("stars").alias("stars"))
+    return rows.join(lines, "business_id").groupBy("city", "category").agg(
+        F.var_samp("stars").alias("star_var"), F.count(F.lit(1)).alias("count"))
+
+
+def user_star_drift(users: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Mean stars of each user per year since sign-up, and the change from
+    the user's previous year with reviews."""
+    since = users.groupBy("user_id").agg(F.year(F.min("member_since")).alias("signup_year"))
+    rated = (distinct_reviews(reviews, ["user_id", "date", "stars"]).where(_number("stars").isNotNull())
+             .groupBy("user_id", F.year("date").alias("year"))
+             .agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars")))
+    before = F.lag("mean_stars").over(Window.partitionBy("user_id").orderBy("year_no"))
+    return (rated.join(since, "user_id").withColumn("year_no", F.col("year") - F.col("signup_year"))
+            .select("user_id", "signup_year", "year_no", "reviews", "mean_stars",
+                    (F.col("mean_stars") - before).alias("change")))
+
+
 # ---------------------------------------------------------------- jobs
 
+def city_category_star_variance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return city_category_star_variance(t.businesses, t.reviews)
+
+
+def user_star_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return user_star_drift(t.users, t.reviews)
+
+
 def city_star_variance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return city_star_variance(t.businesses, t.reviews)
@@ -315,7 +356,7 @@ b AS (SELECT city, min(stars) AS lo0, max(stars) AS hi0 FROM rows GROUP BY city)
 w AS (SELECT city, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
              CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b),
 binned AS (
-  SELECT r.city, least(greatest(floor((r.stars - w.lo) / ((w.hi - w.lo) / 10)) + 1, 1), 10)::INT AS bin
+  SELECT r.city, len(list_filter(range(10), lambda i: w.lo + i * ((w.hi - w.lo) / 10) <= r.stars))::INT AS bin
   FROM rows r JOIN w USING (city)),
 counts AS (SELECT city, bin, count(*) AS c FROM binned GROUP BY city, bin),
 grid AS (SELECT city, lo, hi, unnest(range(1, 11))::INT AS bin FROM w)
@@ -350,12 +391,30 @@ WITH per AS (SELECT business_id, count(DISTINCT review_id) AS reviews
 lim AS (SELECT min(reviews) AS lo, max(reviews) AS hi FROM per)
 SELECT business_id, reviews,
        CASE WHEN hi = lo THEN 1
-            ELSE least(floor((reviews - lo) / ((hi - lo) / 500.0)) + 1, 500) END::INT AS bin
+            ELSE least((reviews - lo) * 500 // (hi - lo) + 1, 500) END::INT AS bin
 FROM per, lim
 """
 
 _PIECES_SQL = "list_transform(string_split(categories, ','), lambda x: regexp_replace(x, '^[\\s\\x0B\\x1C-\\x1F\\x85\\pZ]+|[\\s\\x0B\\x1C-\\x1F\\x85\\pZ]+$', '', 'g'))"
 
+CITY_CATEGORY_STAR_VARIANCE_SQL = f"""
+WITH lines AS (
+  SELECT business_id, city, unnest(list_distinct({_PIECES_SQL})) AS category FROM businesses
+  WHERE is_open = 1 AND city IS NOT NULL AND categories IS NOT NULL),
+r AS (SELECT DISTINCT review_id, business_id, stars FROM reviews)
+SELECT city, category, var_samp(stars) AS star_var, count(*) AS count
+FROM r JOIN lines USING (business_id) GROUP BY city, category
+"""
+
+USER_STAR_DRIFT_SQL = """
+WITH since AS (SELECT user_id, year(min(member_since))::INT AS signup_year FROM users GROUP BY user_id),
+r AS (SELECT DISTINCT review_id, user_id, date, stars FROM reviews WHERE stars IS NOT NULL),
+y AS (SELECT user_id, signup_year, (year(date) - signup_year)::INT AS year_no,
+             count(*) AS reviews, avg(stars) AS mean_stars
+      FROM r JOIN since USING (user_id) GROUP BY ALL)
+SELECT *, mean_stars - lag(mean_stars) OVER (PARTITION BY user_id ORDER BY year_no) AS change FROM y
+"""
+
 TOP_CATEGORIES_SQL = f"""
 WITH pieces AS (
   SELECT unnest({_PIECES_SQL}) AS category FROM businesses

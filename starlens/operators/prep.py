@@ -31,7 +31,7 @@ def select_city(businesses: DataFrame, city) -> DataFrame:
     if city is None:
         return businesses
     if isinstance(city, DataFrame):
-        return businesses.join(F.broadcast(city.select("city").distinct()), "city", "left_semi")
+        return businesses.join(city.select("city").distinct(), "city", "left_semi")
     return businesses.where(F.col("city") == F.lit(city))
 
 

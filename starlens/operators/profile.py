@@ -104,8 +104,8 @@ def review_text_length(reviews: DataFrame) -> DataFrame:
 
     The mean is a scalar subquery, so no window gathers all rows in one task.
     """
-    r = distinct_reviews(reviews, ["text"]).select(
-        "review_id", F.char_length("text").cast("long").alias("length"))
+    r = distinct_reviews(reviews.select(
+        "review_id", F.char_length("text").cast("long").alias("length")), ["length"])
     mean = r.select(F.avg("length")).scalar()
     return r.select("review_id", "length", mean.alias("mean_length"))
 
@@ -274,7 +274,8 @@ def kde_from_counts(counts: DataFrame, keys: Sequence[str], points: int) -> Data
         F.col("lo") + (F.col("point") - 1) * step))
     z = (F.col("x") - F.col("_v")) / F.col("h")
     contrib = F.col("_c") * F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
-    return (grid.join(counts, keys)
+    # the grid has a fixed number of points per key, the counts grow with the data
+    return (counts.join(F.broadcast(grid), keys)
             .groupBy(*keys, "point", "x", "n", "h")
             .agg((F.sum(contrib) / (F.col("n") * F.col("h"))).alias("density"))
             .withColumn("point", F.col("point").cast("int")))
@@ -432,7 +433,7 @@ def preview_rows(t: Tables, n: int = 5) -> DataFrame:
     for table in ("businesses", "users", "reviews"):
         df = getattr(t, table)
         first, *rest = df.columns
-        top = (df.select(F.to_json(F.struct(*df.columns)).alias("row_json"),
+        top = (df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json"),
                          F.col(first).alias("_k"),
                          *[F.col(c).cast("string").alias(f"_t{i}") for i, c in enumerate(rest)])
                .orderBy("_k", *[f"_t{i}" for i in range(len(rest))], "row_json").limit(n))
@@ -617,7 +618,7 @@ WITH long AS ({long_sql}),
 b AS (SELECT {keys}, min(value) AS lo0, max(value) AS hi0 FROM long GROUP BY {keys}),
 w AS (SELECT {keys}, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
              CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b),
-binned AS (SELECT {keys}, least(greatest(floor((value - lo) / ((hi - lo) / {bins})) + 1, 1), {bins})::INT AS bin
+binned AS (SELECT {keys}, len(list_filter(range({bins}), lambda i: lo + i * ((hi - lo) / {bins}) <= value))::INT AS bin
            FROM long JOIN w USING ({keys})),
 counts AS (SELECT {keys}, bin, count(*) AS c FROM binned GROUP BY ALL),
 grid AS (SELECT {keys}, lo, hi, unnest(range(1, {bins + 1}))::INT AS bin FROM w)
@@ -740,7 +741,7 @@ def _sql_pair_bins(bins: int) -> str:
             binned = []
             for c in (a, b):
                 binned.append(
-                    f"least(greatest(floor(({c} - lo_{c}) / ((hi_{c} - lo_{c}) / {bins})) + 1, 1), {bins})::INT")
+                    f"len(list_filter(range({bins}), lambda i: lo_{c} + i * ((hi_{c} - lo_{c}) / {bins}) <= {c}))::INT")
             bounds = ", ".join(
                 f"CASE WHEN min({c}) = max({c}) THEN min({c}) - 0.5 ELSE min({c}) END::DOUBLE AS lo_{c}, "
                 f"CASE WHEN min({c}) = max({c}) THEN max({c}) + 0.5 ELSE max({c}) END::DOUBLE AS hi_{c}"

@@ -77,10 +77,10 @@ def prepare_interactions(businesses: DataFrame, reviews: DataFrame, city,
     return Interactions(ratings, users, items)
 
 
-def split_ratings(ratings: DataFrame, n: int = DEFAULT_SAMPLE,
+def split_ratings(ratings: DataFrame, n: int | None = DEFAULT_SAMPLE,
                   test_fraction: float = DEFAULT_TEST_FRACTION, seed: int = 42) -> DataFrame:
     """Exactly n rows drawn without replacement, ceil(test_fraction * n) of
-    them marked in_test.
+    them marked in_test; None takes every rating.
 
     Rows are ordered by a seeded hash of their key (ties by key) and
     numbered with a distributed global index, so the draw is the same on
@@ -88,6 +88,7 @@ def split_ratings(ratings: DataFrame, n: int = DEFAULT_SAMPLE,
     """
     keyed = ratings.select("user_code", "item_code", "stars")
     available = keyed.count()
+    n = available if n is None else n
     if available < n:
         raise ValueError(f"cannot draw {n} ratings from {available}")
     n_test = math.ceil(test_fraction * n)
@@ -259,7 +260,8 @@ def prediction_diagnostics(predictions: DataFrame, train: DataFrame, n: int = 10
     return (picked.join(users, "user_code", "left").join(items, "item_code", "left")
             .select("tag", "user_code", "item_code", "stars", "est", "err",
                     F.coalesce("user_n_rated", F.lit(0)).alias("user_n_rated"),
-                    F.coalesce("item_n_rated", F.lit(0)).alias("item_n_rated")))
+                    F.coalesce("item_n_rated", F.lit(0)).alias("item_n_rated"))
+            .orderBy("tag", "err", "user_code", "item_code"))
 
 
 def recommend_top_n(train: DataFrame, user_codes: Sequence[int], n: int = 10,
@@ -302,10 +304,9 @@ def _focus_city_name(businesses: DataFrame) -> str:
 
 
 def job_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default sample, or every rating when fewer exist, 1% held out."""
+    """Every rating, 1% held out."""
     ratings = cut_lineage(job_interactions(spark, data_dir).ratings)
-    n = min(DEFAULT_SAMPLE, ratings.count())
-    return cut_lineage(split_ratings(ratings, n=n, test_fraction=DEFAULT_TEST_FRACTION, seed=42))
+    return cut_lineage(split_ratings(ratings, n=None, test_fraction=DEFAULT_TEST_FRACTION, seed=42))
 
 
 def job_users(split: DataFrame, count: int = 5) -> list[int]:

@@ -80,8 +80,9 @@ def seasonal_pivot(reviews: DataFrame, years: Sequence[int] = ()) -> DataFrame:
                               F.month("date").alias("month"))
               .agg(F.count_distinct("review_id").alias("count")))
     if years:
-        chosen = F.array(*[F.lit(int(y)) for y in years])
-        frame = (counts.where(F.col("year").isin([int(y) for y in years]))
+        years = sorted({int(y) for y in years})
+        chosen = F.array(*[F.lit(y) for y in years])
+        frame = (counts.where(F.col("year").isin(years))
                  .select("business_id").distinct()
                  .select("business_id", F.explode(chosen).alias("year")))
     else:
@@ -368,9 +369,10 @@ def evaluate_regression(frame: DataFrame, coefficients: DataFrame, key: str = "b
     and the prediction becomes a plain column expression.
     """
     coef = {r["term"]: r["coefficient"] for r in coefficients.collect()}
-    pred = F.lit(coef.get("intercept") or 0.0)
+    # a missing or null coefficient means that no fit exists: errors are null
+    pred = F.lit(coef.get("intercept")).cast("double")
     for name in feature_names(lags):
-        pred = pred + F.lit(coef.get(name) or 0.0) * F.col(name).cast("double")
+        pred = pred + F.lit(coef.get(name)).cast("double") * F.col(name).cast("double")
     test = frame.where(F.col("_pos") > F.col("_len") - h)
     return test.groupBy(key).agg(*_errors(F.col("value").cast("double"), pred))
 

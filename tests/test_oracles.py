@@ -19,7 +19,8 @@ CASES = [
     (explore, "reviewer_cohorts"), (explore, "reviews_per_business"),
     (explore, "top_categories"), (explore, "top_categories_by_reviews"),
     (explore, "top_values"), (explore, "top_businesses"), (explore, "filter_category"),
-    (explore, "business_categories"),
+    (explore, "business_categories"), (explore, "city_category_star_variance"),
+    (explore, "user_star_drift"),
 ] + [(profile, n) for n in (
     "geo_grid", "mean_stars_by_date_part", "count_by_date_part", "rating_scale",
     "review_text_length", "state_mean_stars", "null_profile", "describe_columns",
