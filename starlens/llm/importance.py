@@ -27,6 +27,9 @@ BUCKETS = 1 << 18
 # Expected target features that are added to both sides of a bucket's ratio,
 # so that rare features say little.
 PRIOR = 50.0
+# The target model is counted on at most this many labelled documents, the
+# first ones in a fixed random order; their ids are sent to every task.
+TARGET_DOCS = 100_000
 SEED = 41
 
 
@@ -36,19 +39,22 @@ def features(words: np.ndarray) -> np.ndarray:
     return (np.concatenate((words, pairs)) % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def count_features(docs: DataFrame) -> DataFrame:
-    """(bucket, raw, target) over all ``docs`` with text and is_target."""
+def count_features(docs: DataFrame, target_ids: np.ndarray) -> DataFrame:
+    """(bucket, raw, target): features of all ``docs``, and of those whose
+    doc_id is in the sorted ``target_ids``."""
+    ids = docs.sparkSession.sparkContext.broadcast(target_ids)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         raw, target = np.zeros(BUCKETS, dtype=np.int64), np.zeros(BUCKETS, dtype=np.int64)
         for pdf in batches:
-            for words, wanted in zip(shingles.word_runs(pdf["text"]), pdf["is_target"]):
+            for words, wanted in zip(shingles.word_runs(pdf["text"]), pdf["doc_id"].isin(ids.value)):
                 own = features(words)
                 np.add.at(raw, own, 1)
                 if wanted:
                     np.add.at(target, own, 1)
         used = np.flatnonzero(raw)
         yield pd.DataFrame({"bucket": used.astype(np.int32), "raw": raw[used], "target": target[used]})
-    return (docs.select("text", "is_target").mapInPandas(run, "bucket int, raw long, target long")
+    return (docs.select("doc_id", "text").mapInPandas(run, "bucket int, raw long, target long")
             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")))
 
 
@@ -71,8 +77,8 @@ def resample(docs: DataFrame, target: DataFrame, share: float | None = None,
     ``target`` holds the doc_id and is_target of labelled documents. The k
     documents kept are ``share`` of all, by default the share of targets among
     the labelled. Null and empty texts have no features and weight 1. Ties are
-    broken by doc_id. The model, one number per bucket, is all that passes
-    through Spark's driver.
+    broken by doc_id. Only the model, one number per bucket, and the bounded
+    list of target ids pass through Spark's driver.
     """
     bound_text_batches(docs.sparkSession)
     labelled = (target.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
@@ -80,9 +86,9 @@ def resample(docs: DataFrame, target: DataFrame, share: float | None = None,
     if share is None:
         share = labelled.agg(F.avg(F.col("is_target").cast("int"))).first()[0] or 1.0
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    wanted = labelled.where("is_target")
-    counts = count_features(rows.join(wanted, "doc_id", "left")
-                            .withColumn("is_target", F.coalesce("is_target", F.lit(False))))
+    wanted = (labelled.where("is_target AND doc_id IS NOT NULL")
+              .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(TARGET_DOCS))
+    counts = count_features(rows, np.sort(wanted.toPandas()["doc_id"].to_numpy(dtype=np.int64)))
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(counts.toPandas()).astype(np.float32))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
