@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.columns import WHITE, english_stop_words, seeded_uniform, strip, words
 from starlens.operators.prep import distinct_reviews
-from starlens.session import output_dir
+from starlens.session import cut_lineage, output_dir
 from starlens.sources.tables import load_tables
 
 # A token inside a sentence: a run of letters, digits and apostrophes, or
@@ -103,10 +103,12 @@ def sentiment_pipeline(num_features: int = 1 << 18, reg: float = 0.02,
     return Pipeline(stages=[tokenizer, stops, tf, idf, lr])
 
 
-def sentiment_rows(reviews: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Distinct reviews with text, their label and a seeded test flag."""
-    rows = distinct_reviews(reviews, ["stars", "text"]).where(F.col("text").isNotNull())
-    return rows.select("review_id", "text", sentiment_label().alias("label"),
+def sentiment_rows(reviews: DataFrame, test_fraction: float = 0.2, seed: int = 42,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Distinct reviews with text, their label and a seeded test flag, and the
+    review columns named in ``keep``."""
+    rows = distinct_reviews(reviews.where(F.col("text").isNotNull()), ["stars", "text", *keep])
+    return rows.select("review_id", *keep, "text", sentiment_label().alias("label"),
                        (seeded_uniform(seed, F.col("review_id")) < test_fraction)
                        .alias("in_test"))
 
@@ -117,19 +119,22 @@ def fit_sentiment(rows: DataFrame, **params) -> PipelineModel:
 
 
 def predict_sentiment(reviews: DataFrame, model_dir: str | None = None,
-                      test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """(review_id, label, prediction, score, in_test) for every review with text.
+                      test_fraction: float = 0.2, seed: int = 42,
+                      keep: Sequence[str] = ()) -> DataFrame:
+    """(review_id, label, prediction, score, in_test) for every review with
+    text, after the review columns named in ``keep``.
 
     Trained on labelled training rows with non-empty text. When ``model_dir``
-    is given the fitted pipeline is saved there.
+    is given the fitted pipeline is saved there. The distinct rows are stored
+    once, since word weights, the regression and the scoring each read them.
     """
-    rows = sentiment_rows(reviews, test_fraction, seed)
+    rows = cut_lineage(sentiment_rows(reviews, test_fraction, seed, keep))
     model = fit_sentiment(rows)
     if model_dir:
         model.write().save(model_dir)
     scored = model.transform(rows)
     return scored.select(
-        "review_id", "label", F.col("prediction").cast("int").alias("prediction"),
+        "review_id", *keep, "label", F.col("prediction").cast("int").alias("prediction"),
         vector_to_array(F.col("probability"))[1].alias("score"), "in_test")
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -295,17 +296,18 @@ def evaluate_smoothing(series: DataFrame, key: str = "business_id", h: int = 13,
                        hw_phi: float = 1.0, hw_mode: str = "additive") -> DataFrame:
     """Hold-out error of simple, Holt and Holt-Winters smoothing: each is
     fitted on all but the last h points and scored on those h by position."""
-    arr = series_arrays(series, key).where(F.col("n") > h)
-    train = F.slice("ys", 1, F.col("n") - h)
-    test = F.slice("ys", F.col("n") - h + 1, h)
+    arr = series_arrays(series, key).where(F.col("n") > h).select(
+        key, "ys", (F.col("n") - h).alias("m"), F.slice("ys", F.col("n") - h + 1, h).alias("y"))
+    train = F.slice("ys", 1, F.col("m"))
     steps = F.sequence(F.lit(1), F.lit(h))
-    simple = arr.select(key, F.lit("simple").alias("model"), test.alias("y"),
-                        F.transform(steps, lambda k: ses_level(train, alpha)).alias("f"))
-    hs = holt_state(train, alpha, beta, phi)
-    holt = (arr.where(F.col("n") - h >= 2)
-            .select(key, F.lit("holt").alias("model"), test.alias("y"),
-                    F.transform(steps, lambda k: hs["l"] + damped_sum(phi, k) * hs["b"])
-                    .alias("f")))
+    # each fold over a series runs once; the steps only expand its final state
+    simple = arr.select(key, F.lit("simple").alias("model"), "y",
+                        F.array_repeat(ses_level(train, alpha), h).alias("f"))
+    level, trend = F.col("state.l"), F.col("state.b")
+    holt = (arr.where(F.col("m") >= 2)
+            .select(key, "y", holt_state(train, alpha, beta, phi).alias("state"))
+            .select(key, F.lit("holt").alias("model"), "y",
+                    F.transform(steps, lambda k: level + damped_sum(phi, k) * trend).alias("f")))
     schema = T.StructType([T.StructField(key, T.StringType()),
                            T.StructField("y", T.ArrayType(T.DoubleType())),
                            T.StructField("f", T.ArrayType(T.DoubleType()))])
@@ -386,6 +388,25 @@ ADF_CRITICAL = {
 }
 
 
+# MacKinnon (1994) approximate p-values of the same test: the normal
+# distribution function of a polynomial in the statistic (constant term
+# first), one polynomial up to ADF_P_SPLIT and one above it. Outside
+# ADF_P_RANGE the p-value is 0 or 1.
+ADF_P_RANGE = (-18.83, 2.74)
+ADF_P_SPLIT = -1.61
+ADF_P_LOW = (2.1659, 1.4412, 0.038269)
+ADF_P_HIGH = (1.7339, 0.93202, -0.12745, -0.010368)
+
+
+def adf_p_value(stat: float) -> float:
+    """Chance of a statistic this low or lower when the series has a unit root."""
+    low, high = ADF_P_RANGE
+    if stat < low or stat > high:
+        return float(stat > high)
+    coef = ADF_P_LOW if stat <= ADF_P_SPLIT else ADF_P_HIGH
+    return NormalDist().cdf(sum(c * stat ** i for i, c in enumerate(coef)))
+
+
 def adf_statistic(y: np.ndarray, max_lag: int | None = None):
     """(statistic, lag, nobs) of the augmented Dickey-Fuller regression
     dy_t = a + g y_(t-1) + sum_i c_i dy_(t-i), lag chosen by AIC on a common
@@ -400,9 +421,9 @@ def adf_statistic(y: np.ndarray, max_lag: int | None = None):
         return None
 
     def design(lag: int, start: int):
-        rows = range(start, len(dy))
-        x = [[1.0, y[t]] + [dy[t - i] for i in range(1, lag + 1)] for t in rows]
-        return np.array(x), dy[start:]
+        m = len(dy)
+        x = [np.ones(m - start), y[start:m]] + [dy[start - i:m - i] for i in range(1, lag + 1)]
+        return np.column_stack(x), dy[start:]
 
     best = None
     for lag in range(max_lag + 1):
@@ -438,29 +459,40 @@ def adf_statistic(y: np.ndarray, max_lag: int | None = None):
 
 def stationarity_test(series: DataFrame, key: str = "business_id",
                       max_lag: int | None = None) -> DataFrame:
-    """ADF statistic, chosen lag and critical values per series; stationary
-    when the statistic is below the 5% critical value."""
+    """ADF statistic, p-value, chosen lag and critical values of every series;
+    stationary when the statistic is below the 5% critical value.
+
+    ``status`` is 'tested', 'constant' when all months are equal, or 'short'
+    when there are too few months for the regression or they leave it no
+    error; the test columns are null then.
+    """
     schema = T.StructType([T.StructField(key, T.StringType()),
+                           T.StructField("status", T.StringType()),
                            T.StructField("nobs", T.LongType()),
                            T.StructField("lag", T.IntegerType()),
-                           T.StructField("adf_stat", T.DoubleType())]
+                           T.StructField("adf_stat", T.DoubleType()),
+                           T.StructField("p_value", T.DoubleType())]
                           + [T.StructField(c, T.DoubleType()) for c in ADF_CRITICAL]
                           + [T.StructField("stationary", T.BooleanType())])
 
-    def test(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("period")
-        res = adf_statistic(pdf["value"].to_numpy(), max_lag)
+    def test(name: str, values: np.ndarray) -> tuple:
+        constant = bool(np.all(values == values[0]))
+        res = None if constant else adf_statistic(values, max_lag)
         if res is None:
-            return pd.DataFrame(columns=schema.fieldNames())
+            return (name, "constant" if constant else "short") + (None,) * (len(schema) - 2)
         stat, lag, nobs = res
         crit = {c: b[0] + b[1] / nobs + b[2] / nobs ** 2 + b[3] / nobs ** 3
                 for c, b in ADF_CRITICAL.items()}
-        return pd.DataFrame([{key: pdf[key].iloc[0], "nobs": nobs, "lag": lag,
-                              "adf_stat": float(stat), **crit,
-                              "stationary": bool(stat < crit["crit_5pct"])}])
+        return (name, "tested", nobs, lag, float(stat), adf_p_value(stat), *crit.values(),
+                bool(stat < crit["crit_5pct"]))
+
+    def test_batch(batches):
+        for pdf in batches:
+            rows = [test(k, np.asarray(ys, dtype=float)) for k, ys in zip(pdf[key], pdf["ys"])]
+            yield pd.DataFrame(rows, columns=schema.fieldNames()).astype(
+                {"nobs": "Int64", "lag": "Int32", "stationary": "boolean"})
 
-    return series.select(key, "period", F.col("value").cast("double")).groupBy(key) \
-        .applyInPandas(test, schema)
+    return series_arrays(series, key).select(key, "ys").mapInPandas(test_batch, schema)
 
 
 # ---------------------------------------------------------------- jobs

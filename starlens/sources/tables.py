@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUSINESS_SCHEMA = T.StructType([
@@ -101,17 +102,36 @@ def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return df.select(*declared.fieldNames())
 
 
+def check_json_lines(lines: DataFrame, declared: T.StructType, table: str) -> None:
+    """Stops unless every line is a JSON object and every declared column
+    occurs in at least one of them. ``lines`` has one text column, ``value``."""
+    keys = F.json_object_keys("value")
+    names = declared.fieldNames()
+    found = lines.select(keys.alias("keys")).agg(
+        F.count(F.lit(1)).alias("_lines"), F.count("keys").alias("_objects"),
+        *[F.max(F.array_contains("keys", name)).alias(name) for name in names]).first()
+    if found["_objects"] < found["_lines"]:
+        raise SchemaMismatch(f"{table}: {found['_lines'] - found['_objects']} lines are no "
+                             "JSON object")
+    missing = [name for name in names if not found[name]]
+    if missing:
+        raise SchemaMismatch(f"{table}: required column {missing[0]!r} is missing")
+
+
 def read_jsonl(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """JSON Lines with the declared schema; an unreadable record stops the read.
+    """JSON Lines with the declared columns and types; other fields are ignored.
 
-    Timestamps are read as ``yyyy-MM-dd HH:mm:ss`` without a zone.
+    Timestamps are text such as ``2019-03-05 18:22:07``, with up to six digits
+    of a second's fraction. A field missing from single records is null there.
+    A column missing from all records, or a line that is no object, stops the
+    read at once; a value of another type stops the job that uses the rows.
     """
     declared = SCHEMAS[table]
-    df = (spark.read.schema(declared)
-          .option("mode", "FAILFAST")
-          .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-          .json(path))
-    return df
+    check_json_lines(spark.read.text(path), declared, table)
+    return (spark.read.schema(declared)
+            .option("mode", "FAILFAST")
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+            .json(path))
 
 
 @dataclass(frozen=True)
@@ -130,15 +150,10 @@ def load_tables(spark: SparkSession, base_dir: str) -> Tables:
     )
 
 
-def load_dataset(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Reads the three tables with their declared schemas, stores each one
-    under ``out_dir/<table>`` exactly as read, and returns (table, rows,
-    columns) counted from the stored copies.
-
-    Rows are kept as read: repeats, nulls and dirty text stay. A missing
-    column or a wrong type stops the job before anything is written.
-    """
-    frames = {name: read_table(spark, base_dir, name) for name in SCHEMAS}
+def store_tables(frames: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Stores each table under ``out_dir/<table>`` exactly as read and returns
+    (table, rows, columns) counted from the stored copies."""
+    spark = next(iter(frames.values())).sparkSession
     counts = []
     for name, df in frames.items():
         path = f"{out_dir.rstrip('/')}/{name}"
@@ -147,3 +162,26 @@ def load_dataset(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
         check_schema(stored.schema, SCHEMAS[name], name)
         counts.append((name, stored.count(), len(stored.columns)))
     return spark.createDataFrame(counts, "table string, rows bigint, columns int")
+
+
+def load_dataset(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Reads the three Parquet tables with their declared schemas and stores
+    them (see ``store_tables``).
+
+    Rows are kept as read: repeats, nulls and dirty text stay. A missing
+    column or a wrong type stops the job before anything is written.
+    """
+    return store_tables({name: read_table(spark, base_dir, name) for name in SCHEMAS}, out_dir)
+
+
+def import_json_lines(spark: SparkSession, source_dir: str, out_dir: str,
+                      table: str = "reviews") -> DataFrame:
+    """Reads ``<table>.json`` of all three tables from ``source_dir``, stores
+    them typed (see ``store_tables``) and returns the stored ``table``.
+
+    All files are checked for broken lines and missing columns before the
+    first table is written.
+    """
+    store_tables({name: read_jsonl(spark, f"{source_dir.rstrip('/')}/{name}.json", name)
+                  for name in SCHEMAS}, out_dir)
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{table}")

@@ -9,8 +9,8 @@ import os
 import pytest
 
 from compare import assert_same
-from starlens.operators import explore, profile, social, text, timeseries
-from starlens.plans import city
+from starlens.operators import explore, friends, profile, social, text, timeseries
+from starlens.plans import city, reviews
 
 CASES = [
     (explore, "city_star_variance"), (explore, "top_variance_cities"),
@@ -32,7 +32,8 @@ CASES = [
     (social, n) for n in ("friend_edges", "user_social_scores", "pair_social_features",
                           "tie_weight", "tie_weight_coreview", "tie_weight_affinity")] + [
     (text, "top_words"), (text, "category_term_weights")] + [
-    (city, n) for n in ("city_drilldown", "load_city_reviews", "latest_user_profiles")]
+    (city, n) for n in ("city_drilldown", "load_city_reviews", "latest_user_profiles")] + [
+    (friends, "friend_favourites"), (friends, "friend_agreement"), (reviews, "curated_reviews")]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -124,3 +124,30 @@ def test_adf_flags_white_noise_not_random_walk():
         noise_rejected += ts.adf_statistic(rng.normal(size=200))[0] < -2.88
         walk_rejected += ts.adf_statistic(np.cumsum(rng.normal(size=200)))[0] < -2.88
     assert noise_rejected == 10 and walk_rejected <= 2
+
+
+@pytest.mark.parametrize("stat,p", [(-3.43, 0.01), (-2.86, 0.05), (-2.57, 0.10)])
+def test_adf_p_value_agrees_with_published_critical_values(stat, p):
+    assert ts.adf_p_value(stat) == pytest.approx(p, abs=0.001)
+    assert ts.adf_p_value(-30.0) == 0.0 and ts.adf_p_value(5.0) == 1.0
+
+
+def test_stationarity_keeps_every_series(spark):
+    rng = np.random.default_rng(3)
+    rows = (_series(spark, rng.poisson(20, size=80), key="noise")
+            .unionByName(_series(spark, [4] * 30, key="flat"))
+            .unionByName(_series(spark, [1, 2], key="new")))
+    out = {r.business_id: r for r in ts.stationarity_test(rows).collect()}
+    assert {k: r.status for k, r in out.items()} == {
+        "noise": "tested", "flat": "constant", "new": "short"}
+    assert out["noise"].stationary and out["noise"].p_value < 0.05
+    assert out["flat"].adf_stat is None and out["new"].stationary is None
+
+
+def test_smoothing_errors_on_hand_made_series(spark):
+    out = {r.model: r for r in ts.evaluate_smoothing(
+        _series(spark, [10, 20, 40, 50, 60]), h=2).collect()}
+    # simple ends at 0.9 * 40 + 0.1 * 19; Holt at level 39 and trend 18.1
+    assert out["simple"].rmse == pytest.approx(math.sqrt((12.1 ** 2 + 22.1 ** 2) / 2))
+    assert out["holt"].mae == pytest.approx((7.1 + 15.2) / 2)
+    assert set(out) == {"simple", "holt"} and out["holt"].n == 2
