@@ -86,6 +86,22 @@ def test_hybrid_ranker_auc(spark, split):
     assert all((r.user_code, r.item_code) not in rated for r in top)
 
 
+def test_social_features_move_scores_and_new_items_rank_low(spark, split):
+    users = split.select("user_code").distinct()
+    new = spark.createDataFrame([(0, 9999, 5.0, True)], split.schema)
+    scores = []
+    for feature in (F.col("user_code") % 7, F.xxhash64("user_code") % 5 + 5):
+        social = users.withColumn("fans", feature.cast("double"))
+        inputs = FZ.hybrid_inputs(split.unionByName(new), social)
+        model = FZ.fit_hybrid(inputs, components=8, rounds=5)
+        pairs = inputs.interactions.select("user_code", "item_code")
+        scores.append(FZ.hybrid_scores(model, inputs.features, pairs)
+                      .withColumnRenamed("score", f"s{len(scores)}"))
+    moved = scores[0].join(scores[1], ["user_code", "item_code"]).where("abs(s0 - s1) > 0.001")
+    assert moved.count() > 0.5 * pairs.count()
+    assert FZ.rank_test_items(model, inputs).where("item_code = 9999").first()["rank"] > 1
+
+
 def test_project_factors(spark, split):
     _, model = FZ.biased_factorization(split, factors=4, rounds=3)
     xy = FZ.project_factors(model.items, "item_code")

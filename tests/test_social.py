@@ -106,15 +106,16 @@ def test_closeness_matches_breadth_first_search(spark):
         friends[s].append(d)
     rows = [(u, ", ".join(fs), "", 0, 1) for u, fs in friends.items()] + [("lonely", "None", "", 0, 1)]
     users = _users(spark, rows)
-    got = {r.user_id: (r.reachable, r.closeness) for r in graph.closeness(users, batch_words=1).collect()}
+    got = {r.user_id: (r.reachable, r.closeness) for r in graph.closeness(users).collect()}
     want = _brute_closeness(ring, [r[0] for r in rows])
     assert set(got) == set(want)
     for u, (reach, c) in want.items():
         assert got[u][0] == reach and got[u][1] == pytest.approx(c)
 
 
-@pytest.mark.parametrize("batch_words", [1, 4096])
-def test_closeness_many_sources_in_words_and_batches(spark, batch_words):
+@pytest.mark.parametrize("words,batch_rows", [(1, 1), (1, 512), (2, 512)])
+def test_closeness_in_several_words_rows_and_batches(spark, monkeypatch, words, batch_rows):
+    monkeypatch.setattr(graph, "WORDS", words)
     rng = random.Random(5)
     names = [f"u{i:03d}" for i in range(150)]
     edges = [(s, rng.choice(names)) for s in names[:140] for _ in range(2)]
@@ -124,13 +125,26 @@ def test_closeness_many_sources_in_words_and_batches(spark, batch_words):
     rows = [(u, ", ".join(friends[u]) or "None", "", 0, 1) for u in names]
     users = _users(spark, rows)
     got = {r.user_id: (r.reachable, r.closeness)
-           for r in graph.closeness(users, batch_words=batch_words).collect()}
+           for r in graph.closeness(users, batch_rows=batch_rows).collect()}
     want = _brute_closeness(edges, names)
     assert set(got) == set(want)
     for u, (reach, c) in want.items():
         assert got[u][0] == reach and got[u][1] == pytest.approx(c)
 
 
+def test_sampled_closeness_is_exact_with_all_targets_and_close_with_half(spark):
+    rng = random.Random(11)
+    names = [f"u{i:03d}" for i in range(200)]
+    friends = {s: [rng.choice(names) for _ in range(3)] for s in names[:190]}
+    users = _users(spark, [(u, ", ".join(friends.get(u, [])) or "None", "", 0, 1) for u in names])
+    want = _brute_closeness([(s, d) for s, ds in friends.items() for d in ds], names)
+    every = {r.user_id: r.closeness for r in graph.closeness_sampled(users).collect()}
+    half = {r.user_id: r.closeness for r in graph.closeness_sampled(users, targets=100).collect()}
+    assert every == pytest.approx({u: c for u, (_, c) in want.items()})
+    for u, (reach, c) in want.items():
+        assert half[u] == pytest.approx(c, rel=0.2) if reach >= 20 else abs(half[u] - c) < 0.02
+
+
 def test_label_propagation_two_cliques(spark):
     rows = [("a1", "a2, a3", "", 0, 1), ("a2", "a1, a3", "", 0, 1), ("a3", "a1, a2", "", 0, 1),
             ("b1", "b2, b3", "", 0, 1), ("b2", "b1, b3", "", 0, 1), ("b3", "b1, b2", "", 0, 1),
