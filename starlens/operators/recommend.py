@@ -29,8 +29,6 @@ DEFAULT_SAMPLE = 29158
 DEFAULT_TEST_FRACTION = 0.01
 DEFAULT_K = 40
 DEFAULT_PATTERN = "restaurant"
-# Largest list of users for which every unrated item is listed or scored.
-MAX_REQUESTED_USERS = 10000
 
 
 @dataclass(frozen=True)
@@ -46,20 +44,21 @@ def _first_appearance_codes(rows: DataFrame, key: str, code: str) -> DataFrame:
     return dense_index(firsts, ["_first"], name=code).select(key, code)
 
 
-def prepare_interactions(businesses: DataFrame, reviews: DataFrame, city,
-                         pattern: str) -> Interactions:
+def prepare_interactions(businesses: DataFrame, reviews: DataFrame, city=None,
+                         pattern: str | None = None) -> Interactions:
     """Coded (user, business, stars) ratings with both code mappings.
 
     In order: distinct reviews with stars of open businesses of ``city``
     whose categories match ``pattern`` (case-insensitive); codes by first
     appearance in review_id order; only businesses with two or more such
     reviews; the first review per (user, business). Codes keep the gaps the
-    later steps leave.
+    later steps leave. Without a city, businesses of all cities count; without
+    a pattern, those of all categories and of none.
     """
-    chosen = (open_businesses(businesses, city)
-              .where(F.col("categories").isNotNull()
-                     & F.col("categories").rlike("(?iu)" + pattern))
-              .select("business_id"))
+    chosen = open_businesses(businesses, city)
+    if pattern is not None:
+        chosen = chosen.where(F.col("categories").rlike("(?iu)" + pattern))
+    chosen = chosen.select("business_id")
     rows = (reviews.where(F.col("stars").isNotNull())
             .select("review_id", "user_id", "business_id", "stars")
             .join(chosen, "business_id", "left_semi")
@@ -130,24 +129,28 @@ def random_baseline(split: DataFrame, seed: int = 42) -> DataFrame:
     return test_rows(split).withColumn("est", clip(F.lit(mu) + F.lit(sigma) * z, lo, hi))
 
 
-def unseen_items(train: DataFrame, user_codes: Sequence[int]) -> DataFrame:
+def _requested(train: DataFrame, users: DataFrame | Sequence[int]) -> DataFrame:
+    """Distinct non-null user codes of a table or a list."""
+    if not isinstance(users, DataFrame):
+        users = train.sparkSession.createDataFrame([(int(u),) for u in users], "user_code bigint")
+    return users.where(F.col("user_code").isNotNull()).select("user_code").distinct()
+
+
+def unseen_items(train: DataFrame, users: DataFrame | Sequence[int]) -> DataFrame:
     """(user_code, item_code) for each requested user and training item the
     user has no training rating for; unknown users get every item.
 
-    The request list is bounded and attached to every item row as an
-    array, so the item table is never shuffled whole to one place.
+    ``users`` is a table with a user_code column, of any length, or a list.
+    The result has nearly users x items rows; users meet the items part by
+    part, so that its rows come from as many tasks as the session shuffles to.
     """
-    spark = train.sparkSession
-    codes = sorted({int(c) for c in user_codes})
-    if len(codes) > MAX_REQUESTED_USERS:
-        raise ValueError(f"at most {MAX_REQUESTED_USERS} users per request, got {len(codes)}")
-    if not codes:
-        return spark.createDataFrame([], "user_code bigint, item_code bigint")
-    items = train.select("item_code").distinct()
-    pairs = items.select(F.explode(F.array(*[F.lit(c).cast("long") for c in codes]))
-                         .alias("user_code"), "item_code")
-    rated = train.select("user_code", "item_code")
-    return pairs.join(rated, ["user_code", "item_code"], "left_anti")
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    items = train.select("item_code").distinct().withColumn(
+        "_part", F.pmod(F.xxhash64("item_code"), F.lit(parts)).cast("int"))
+    spread = _requested(train, users).select(
+        "user_code", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
+    return (spread.join(items, "_part").select("user_code", "item_code")
+            .join(train.select("user_code", "item_code"), ["user_code", "item_code"], "left_anti"))
 
 
 def msd_similarity(pairs: DataFrame, a: str, b: str) -> DataFrame:
@@ -264,17 +267,33 @@ def prediction_diagnostics(predictions: DataFrame, train: DataFrame, n: int = 10
             .orderBy("tag", "err", "user_code", "item_code"))
 
 
-def recommend_top_n(train: DataFrame, user_codes: Sequence[int], n: int = 10,
+def recommend_top_n(train: DataFrame, users: DataFrame | Sequence[int], n: int = 10,
                     k: int = DEFAULT_K) -> DataFrame:
     """(user_code, rank, item_code, est): each requested user's n unrated
-    training items of highest user-neighbour estimate, ties by item_code."""
+    training items of highest user-neighbour estimate, ties by item_code.
+
+    Only items that a neighbour rated are scored. All others have the mean as
+    their estimate, so the n with the smallest codes suffice; a user with m
+    rated or scored items finds them among the first n + m items.
+    """
     train = cut_lineage(train)
     mu, _, lo, hi = rating_range(train)
-    cands = unseen_items(train, user_codes)
-    scored = _with_fallback(cands.withColumn("stars", F.lit(None).cast("double")),
-                            user_neighbour_estimates(train, cands, k), mu, lo, hi)
+    users = cut_lineage(_requested(train, users))
+    pair = ["user_code", "item_code"]
+    rated = train.select(*pair).join(users, "user_code", "left_semi")
+    raters = train.select(F.col("user_code").alias("other"), "item_code", F.col("stars").alias("r"))
+    near = user_similarities(train, users).join(raters, "other").join(rated, pair, "left_anti")
+    scored = cut_lineage(_weighted_top_k(near, k).select(*pair, clip(F.col("_est"), lo, hi).alias("est")))
+    known = rated.unionByName(scored.select(*pair))
+    items = dense_index(train.select("item_code").distinct(), ["item_code"], name="_at")
+    reach = users.join(known.groupBy("user_code").agg(F.count(F.lit(1)).alias("_m")), "user_code", "left")
+    others = (reach.select("user_code", F.explode(F.sequence(
+                  F.lit(0).cast("long"), F.coalesce("_m", F.lit(0)) + F.lit(n - 1))).alias("_at"))
+              .join(items, "_at").join(known, pair, "left_anti")
+              .select(*pair, F.lit(mu).alias("est")))
     w = Window.partitionBy("user_code").orderBy(F.col("est").desc(), F.col("item_code").asc())
-    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return (scored.unionByName(others).withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= n)
             .select("user_code", F.col("rank").cast("int"), "item_code", "est"))
 
 
@@ -309,11 +328,10 @@ def job_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lineage(split_ratings(ratings, n=None, test_fraction=DEFAULT_TEST_FRACTION, seed=42))
 
 
-def job_users(split: DataFrame, count: int = 5) -> list[int]:
-    """The smallest few test user codes: a bounded list for per-user jobs."""
-    rows = (split.where(F.col("in_test")).select("user_code").distinct()
-            .orderBy("user_code").limit(count).collect())
-    return [r[0] for r in rows]
+def job_users(split: DataFrame) -> DataFrame:
+    """Every user with a held-out rating, and one that training never saw."""
+    unknown = split.sparkSession.range(1).select(F.lit(-1).cast("long").alias("user_code"))
+    return split.where(F.col("in_test")).select("user_code").distinct().unionByName(unknown)
 
 
 def prepare_interactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +348,7 @@ def random_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     split = job_split(spark, data_dir)
-    return unseen_items(training(split), job_users(split) + [-1])
+    return unseen_items(training(split), job_users(split))
 
 
 def user_knn_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,7 +371,7 @@ def prediction_diagnostics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_top_n_job(spark: SparkSession, data_dir: str) -> DataFrame:
     split = job_split(spark, data_dir)
-    return recommend_top_n(training(split), job_users(split) + [-1], n=10)
+    return recommend_top_n(training(split), job_users(split), n=10)
 
 
 # ----------------------------------------------------- reference SQL (DuckDB)
