@@ -1,10 +1,10 @@
 """Distributed exact statistics that Spark lacks as one aggregate.
 
 Exact quantiles work on value counts: values are counted per group (a
-map-side combined aggregate), the distinct values of each group are ranked
-in a window partitioned by the group, and a final grouped aggregate picks
-the values at the needed ranks. Memory per task grows with the number of
-distinct values of one group, not with its rows, and the sort spills.
+map-side combined aggregate), the distinct values are split into ranges that
+tasks rank on their own, the sums of earlier ranges are added, and a final
+grouped aggregate picks the values at the needed ranks. So a column with as
+many distinct values as rows is still ranked by all tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlens.session import cut_lineage
+
 
 def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
     """(groups..., _v, _c): non-null values of ``value_col`` and their counts."""
@@ -23,15 +25,30 @@ def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> Da
 
 
 def ranked_counts(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Adds _lo (0-based rank of a value's first copy) and _n (group size)."""
+    """Adds _lo (0-based rank of a value's first copy) and _n (group size).
+
+    The ranges are stored first, so that their sums and their rows agree even
+    when a lost executor's work is redone.
+    """
     group = list(group_cols)
-    ordered = Window.partitionBy(*group).orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    ranges = cut_lineage(counts.repartitionByRange(*group, "_v")
+                         .withColumn("_range", F.spark_partition_id()))
     whole = Window.partitionBy(*group)
-    return (counts
-            .withColumn("_hi", F.sum("_c").over(ordered))
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranges.groupBy(*group, "_range").agg(F.sum("_c").alias("_sum"))
+              .select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
+                      F.col("_range").alias("_at"),
+                      F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"),
+                      F.sum("_sum").over(whole).alias("_n")))
+    same = F.col("_range") == F.col("_at")
+    for i, g in enumerate(group):
+        same = same & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    within = F.sum("_c").over(Window.partitionBy(*group, "_range").orderBy("_v")
+                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (ranges.withColumn("_within", within).join(starts, same)
+            .withColumn("_hi", F.col("_start") + F.col("_within"))
             .withColumn("_lo", F.col("_hi") - F.col("_c"))
-            .withColumn("_n", F.sum("_c").over(whole)))
+            .select(*counts.columns, "_hi", "_lo", "_n"))
 
 
 def quantiles_from_ranked(ranked: DataFrame, group_cols: Sequence[str],

@@ -22,6 +22,7 @@ from starlens.functions.columns import (
     epoch_micros, equal_width_bin, from_epoch_micros, month_start, widened_bounds)
 from starlens.functions.stats import QUARTILES, quantiles_from_ranked, ranked_counts, value_counts
 from starlens.operators.prep import distinct_reviews
+from starlens.session import cut_lineage
 from starlens.sources.tables import NUMERIC_COLUMNS, SCHEMAS, Tables, load_tables
 
 # Columns correlated and binned in pairs, per table.
@@ -180,8 +181,9 @@ def value_counts_job_frame(t: Tables) -> DataFrame:
     elite = t.users.select(F.lit("elite").alias("column"), F.col("elite").alias("value"))
     counted = (stars.unionByName(city).unionByName(elite).where(F.col("value").isNotNull())
                .groupBy("column", "value").agg(F.count(F.lit(1)).alias("count")))
-    total = F.sum("count").over(Window.partitionBy("column"))
-    return counted.select("column", "value", "count", (F.col("count") / total).alias("share"))
+    totals = counted.groupBy("column").agg(F.sum("count").alias("total"))
+    return counted.join(F.broadcast(totals), "column").select(
+        "column", "value", "count", (F.col("count") / F.col("total")).alias("share"))
 
 
 def _histogram(long: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
@@ -316,7 +318,7 @@ def box_stats(t: Tables) -> DataFrame:
                   "since_year", F.col("since_year").cast("string")).drop("since_year")
     long = overall.unionByName(by_open).unionByName(by_city).unionByName(by_year)
 
-    ranked = ranked_counts(value_counts(long, keys, "value"), keys).cache()
+    ranked = cut_lineage(ranked_counts(value_counts(long, keys, "value"), keys))
     q = quantiles_from_ranked(ranked, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     fences = q.select(*keys, "n", "q1", "median", "q3",
                       (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lf"),

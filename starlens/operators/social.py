@@ -11,10 +11,11 @@ who sits in very many pairs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.functions.columns import seeded_uniform
 from starlens.functions.indexing import dense_index
 from starlens.operators.prep import distinct_reviews, latest_profiles
 from starlens.sources.tables import load_tables
@@ -152,51 +153,49 @@ def tie_weight_affinity(users: DataFrame, reviews: DataFrame,
                        + F.col("common_friends") + F.col("rating_gap")).alias("weight"))
 
 
+def shuffled_number(k: Column, total: int, seed: int) -> Column:
+    """A seeded permutation of 0..total-1, applied to ``k``.
+
+    The number is written with two digits, and each in turn is shifted by a
+    hash of the other (a Feistel network). Two digits reach a little beyond
+    ``total``; a number that lands there is permuted again until it is inside.
+    """
+    low = math.isqrt(total - 1) + 1
+    high = -(-total // low)
+
+    def permute(x: Column) -> Column:
+        a, b = F.pmod(x, F.lit(low)), F.call_function("div", x, F.lit(low))
+        for turn in range(3):
+            a = F.pmod(a + F.pmod(F.xxhash64(F.lit(seed), F.lit(2 * turn), b), F.lit(low)), F.lit(low))
+            b = F.pmod(b + F.pmod(F.xxhash64(F.lit(seed), F.lit(2 * turn + 1), a), F.lit(high)),
+                       F.lit(high))
+        return (b * low + a).cast("long")
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(64)), permute(k),
+                       lambda x, _: F.when(x < total, x).otherwise(permute(x)))
+
+
 def sample_user_pairs(users: DataFrame, n: int, seed: int) -> DataFrame:
     """min(n, N(N-1)/2) distinct unordered pairs of distinct users, uniform.
 
-    Users get dense numbers in id order; pair p stands for (i, j) with
-    p = j(j-1)/2 + i, i < j. Candidates p are drawn from a hash of the seed
-    and the draw number, duplicates keep their first draw, and the first n
-    distinct draws form a uniform sample without replacement. Only the n
-    pairs drawn are ever materialised.
+    Users get dense numbers in id order and sit on a circle of N places, so a
+    place and a distance of at most N/2 name each pair once. The pairs drawn
+    are the images of 0..n-1 under a seeded permutation of all pair numbers:
+    none repeats, and only these n rows are ever made.
     """
     spark = users.sparkSession
     ids = dense_index(users.select("user_id").distinct(), ["user_id"], "i")
-    big_n = ids.count()
-    total = big_n * (big_n - 1) // 2
-    want = min(n, total)
-    if want <= 0:
+    places = ids.count()
+    total = places * (places - 1) // 2
+    if min(n, total) <= 0:
         return spark.createDataFrame([], "src string, dst string")
-    if want * 2 >= total:
-        # most pairs are wanted: number them all (at most 2n) and keep a seeded order
-        cand = spark.range(total).select(F.col("id").alias("p"),
-                                         F.xxhash64(F.lit(seed), F.col("id")).alias("draw"))
-    else:
-        draws = int(want * 1.2) + 64
-        while True:
-            frac = seeded_uniform(seed, F.col("id"))
-            cand = (spark.range(draws)
-                    .select(F.col("id").alias("draw"),
-                            F.least(F.floor(frac * F.lit(total)), F.lit(total - 1))
-                            .cast("long").alias("p"))
-                    .groupBy("p").agg(F.min("draw").alias("draw")))
-            if cand.count() >= want:
-                break
-            draws *= 2
-    chosen = cand.orderBy("draw").limit(want)
-    j = F.floor((1 + F.sqrt(1 + 8 * F.col("p").cast("double"))) / 2).cast("long")
-    chosen = chosen.withColumn("j", j)
-    # repair rounding of the square root at triangular boundaries
-    chosen = chosen.withColumn("j", F.when(F.col("j") * (F.col("j") - 1) / 2 > F.col("p"),
-                                           F.col("j") - 1).otherwise(F.col("j")))
-    chosen = chosen.withColumn("j", F.when((F.col("j") + 1) * F.col("j") / 2 <= F.col("p"),
-                                           F.col("j") + 1).otherwise(F.col("j")))
-    chosen = chosen.withColumn("i", F.col("p") - F.col("j") * (F.col("j") - 1) / 2) \
-        .withColumn("i", F.col("i").cast("long"))
-    a = ids.select(F.col("i"), F.col("user_id").alias("ua"))
-    b = ids.select(F.col("i").alias("j"), F.col("user_id").alias("ub"))
-    both = chosen.join(a, "i").join(b, "j")
+    pairs = spark.range(min(n, total)).select(shuffled_number(F.col("id"), total, seed).alias("p"))
+    chosen = pairs.select(
+        F.pmod("p", F.lit(places)).alias("i"),
+        F.pmod(F.pmod("p", F.lit(places)) + F.call_function("div", F.col("p"), F.lit(places)) + 1,
+               F.lit(places)).alias("j"))
+    both = (chosen.join(ids.select("i", F.col("user_id").alias("ua")), "i")
+            .join(ids.select(F.col("i").alias("j"), F.col("user_id").alias("ub")), "j"))
     return both.select(F.least("ua", "ub").alias("src"), F.greatest("ua", "ub").alias("dst"))
 
 

@@ -8,6 +8,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starlens.operators import graph, social
 from starlens.sources.tables import REVIEW_SCHEMA, USER_SCHEMA
@@ -162,3 +163,19 @@ def test_betweenness_exact_with_all_sources(spark):
     got = {r.user_id: r.betweenness
            for r in graph.betweenness(_users(spark, rows), samples=100).collect()}
     assert got == pytest.approx({"a": 4.0, "b": 2.0, "c": 2.0, "d": 4.0, "e": 0.0, "f": 0.0})
+
+
+@pytest.mark.parametrize("total", [1, 2, 3, 10, 91, 4950])
+def test_shuffled_numbers_are_a_permutation(spark, total):
+    shuffled = spark.range(total).select(social.shuffled_number(F.col("id"), total, seed=7).alias("p"))
+    got = [r.p for r in shuffled.collect()]
+    assert sorted(got) == list(range(total))
+    assert total < 10 or got != sorted(got)
+
+
+def test_large_pair_numbers_stay_exact(spark):
+    total = 10**9 * (10**9 - 1) // 2
+    row = (spark.range(100_000).select(social.shuffled_number(F.col("id"), total, seed=7).alias("p"))
+           .agg(F.countDistinct("p"), F.min("p"), F.max("p"), F.sum(F.col("p") % 2)).first())
+    assert row[0] == 100_000 and 0 <= row[1] and total * 0.99 < row[2] < total
+    assert 49_000 < row[3] < 51_000
