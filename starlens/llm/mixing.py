@@ -4,7 +4,8 @@ Each source gets a target number of words. Its documents share one expected
 number of copies; these are summed up in a fixed order of the documents, one
 random offset is added per source, and a document is emitted once for every
 whole number that the running sum crosses. As the order follows the documents'
-sizes, the words taken stay close to the target.
+sizes, the words taken stay close to the target; of several random offsets,
+each source uses the one that brings it closest.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.llm.ranks import group_ranks
+from starlens.session import cut_lineage
 from starlens.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -25,9 +26,12 @@ SEED = 20_11
 # Expected copies are counted in units of 2**-24, so sums are exact.
 UNITS = 1 << 24
 
-# Documents of one source and size class are ranked in this many pieces.
+# Documents of one source and size are ranked in this many pieces.
 PIECES = 16
 
+# Random offsets tried for each source.
+OFFSETS = 64
+
 
 def word_count(text: Column) -> Column:
     """Runs of anything but ASCII white space; 0 for a null text."""
@@ -65,6 +69,34 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
                          .alias("target"))
 
 
+def _crossed(first: str, last: str) -> Column:
+    """Whole numbers that the running sum crosses from document ``first`` up
+    to, but not including, document ``last`` of a source."""
+    return F.expr(f"(({last}) * step + offset) div {UNITS} - (({first}) * step + offset) div {UNITS}")
+
+
+def _blocks(counts: DataFrame, weights: Sequence[float], most_copies: int, seed: int) -> DataFrame:
+    """``counts`` (source, size, piece, n) with the position ``start`` of each
+    block in its source, and the source's size, target, step and offset."""
+    source = ["no_source", "source_name"]
+    targets = source_targets(
+        counts.groupBy(*source).agg(F.sum(F.col("size") * F.col("n")).alias("source_size")),
+        weights, most_copies)
+    step = F.when(F.col("source_size") > 0,
+                  F.round(F.col("target") / F.col("source_size") * UNITS).cast("long")).otherwise(0)
+    earlier = (Window.partitionBy(*source).orderBy("size", "piece")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    blocks = (counts.withColumn("start", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+              .join(targets.withColumn("step", step), source))
+    tried = (blocks.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(OFFSETS))))
+             .withColumn("offset", F.pmod(F.xxhash64(F.lit(seed + 2), "trial", *source), F.lit(UNITS)))
+             .groupBy(*source, "trial", "offset", "target")
+             .agg(F.sum(F.col("size") * _crossed("start", "start + n")).alias("taken")))
+    nearest = tried.groupBy(*source).agg(
+        F.min_by("offset", F.struct(F.abs(F.col("taken") - F.col("target")), "trial")).alias("offset"))
+    return blocks.join(nearest, source)
+
+
 def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
              most_copies: int = MOST_COPIES, seed: int = SEED) -> DataFrame:
     """Every row of ``docs`` as ``row``, with size, source_size, target and
@@ -74,23 +106,18 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     repeat; each is a document of its own. An empty table gives an empty plan.
     """
     source = F.col("source").cast("string")
-    size = word_count(F.col("text").cast("string"))
     rows = docs.select(
-        F.struct("*").alias("row"), size.alias("size"),
+        F.struct("*").alias("row"), word_count(F.col("text").cast("string")).alias("size"),
         source.isNull().alias("no_source"), F.coalesce(source, F.lit("")).alias("source_name"),
-        F.floor(8 * F.log2(size + 1.0)).cast("int").alias("size_class"),
         F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(PIECES)).alias("piece"),
         F.xxhash64(F.lit(seed + 1), "doc_id").alias("shuffled"))
-    keys = ["no_source", "source_name"]
-    targets = source_targets(rows.groupBy(*keys).agg(F.sum("size").alias("source_size")),
-                             weights, most_copies)
-    step = F.when(F.col("source_size") > 0,
-                  F.round(F.col("target") / F.col("source_size") * UNITS).cast("long")).otherwise(0)
-    offset = F.pmod(F.xxhash64(F.lit(seed + 2), *keys), F.lit(UNITS))
-    ranked = group_ranks(rows, keys, ["size_class", "piece"], ["size", "shuffled"],
-                         per_group=targets.withColumn("step", step).withColumn("offset", offset))
-    copies = F.expr(f"(((rank + 1) * step + offset) div {UNITS}) - ((rank * step + offset) div {UNITS})")
-    return ranked.select("row", "size", "source_size", "target", copies.alias("copies"))
+    keys = ["no_source", "source_name", "size", "piece"]
+    counts = cut_lineage(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy("shuffled"))
+    ranked = (rows.join(_blocks(counts, weights, most_copies, seed), keys)
+              .withColumn("rank", F.col("start") + within - 1))
+    return ranked.select("row", "size", "source_size", "target",
+                         _crossed("rank", "rank + 1").alias("copies"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 
 def group_ranks(rows: DataFrame, group: Sequence[str], block: Sequence[str],
-                order: Sequence[str], name: str = "rank",
-                per_group: DataFrame | None = None) -> DataFrame:
+                order: Sequence[str], name: str = "rank") -> DataFrame:
     """Adds ``name``, the 0-based position of each row in its group by
-    (block, order), and the columns of ``per_group``, joined on the group.
+    (block, order).
 
     The block columns cut a group into pieces that tasks rank on their own;
     the sizes of earlier pieces are then added. None of the group and block
@@ -24,8 +23,6 @@ def group_ranks(rows: DataFrame, group: Sequence[str], block: Sequence[str],
                .rowsBetween(Window.unboundedPreceding, -1))
     starts = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
               .select(*keys, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start")))
-    if per_group is not None:
-        starts = starts.join(per_group, list(group))
     within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (rows.join(starts, keys)
             .withColumn(name, (F.col("_start") + within - 1).cast("long")).drop("_start"))
