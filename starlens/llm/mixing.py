@@ -98,16 +98,18 @@ def _blocks(counts: DataFrame, weights: Sequence[float], most_copies: int, seed:
 
 
 def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
-             most_copies: int = MOST_COPIES, seed: int = SEED) -> DataFrame:
+             most_copies: int = MOST_COPIES, seed: int = SEED,
+             columns: Sequence[str] | None = None) -> DataFrame:
     """Every row of ``docs`` as ``row``, with size, source_size, target and
-    copies, the number of times that the mix takes it.
+    copies, the number of times that the mix takes it. ``row`` holds the given
+    columns, or all; a plan without the texts moves little data.
 
     A null source is a source of its own; a null text has size 0. Rows may
     repeat; each is a document of its own. An empty table gives an empty plan.
     """
     source = F.col("source").cast("string")
     rows = docs.select(
-        F.struct("*").alias("row"), word_count(F.col("text").cast("string")).alias("size"),
+        F.struct(*(columns or ["*"])).alias("row"), word_count(F.col("text").cast("string")).alias("size"),
         source.isNull().alias("no_source"), F.coalesce(source, F.lit("")).alias("source_name"),
         F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(PIECES)).alias("piece"),
         F.xxhash64(F.lit(seed + 1), "doc_id").alias("shuffled"))
@@ -131,7 +133,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
 def mix_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    return plan_mix(docs).select("row.doc_id", "size", "source_size", "target",
+    return plan_mix(docs, columns=["doc_id"]).select("row.doc_id", "size", "source_size", "target",
                                  (F.col("copies") * F.col("size")).alias("taken"))
 
 
