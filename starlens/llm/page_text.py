@@ -1,19 +1,20 @@
 """Main text of web pages by tag-path ratios.
 
 Text nodes that share the path of tags from the root are one kind of content:
-article paragraphs hold much text and punctuation per node, menus and notices
-little. Per path the two ratios are smoothed over neighbouring paths in page
-order and fused; the container that holds most of the paths above the
-threshold is the article, and its whole text is returned.
+article paragraphs hold much text and punctuation per block, menus and notices
+little. The two ratios of a path are fused into its score, and every block of
+the page whose path reaches the threshold is kept, in page order. Short blocks
+such as list items also pass by the mean score of the text they stand in, and
+headings by that of the text they head.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q rp rt "
                    "ruby s samp small span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("article main section div body td html".split())
+# Elements that divide a page; other blocks (lists, tables) continue the text around them.
+LAYOUT = CONTAINERS - {"td"}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An opening tag of the second group ends an open element of the first.
 ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -48,8 +52,10 @@ OUTSIDE_NAMES = re.compile(
     r"sidebar|social|sponsored|subscribe|toolbar|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?¡¿。，]")
 
-# A path is content from this share of the page's mean fused ratio.
+# A path is content from this share of the page's mean score, and in any case
+# from the score of a plain sentence: 50 characters with one mark.
 THRESHOLD = 0.5
+SENTENCE = 10.0
 
 
 class _Page:
@@ -58,6 +64,8 @@ class _Page:
     def __init__(self, source: str):
         self.parent, self.tag = [-1], ["#page"]
         self.path, self.hidden = [""], [False]
+        # The block, divider and article around each element (0: none), and whether it is in a link.
+        self.block, self.layout, self.article, self.link = [0], [0], [0], [False]
         self.nodes: list[tuple[int, str]] = []
         self._stack = [0]
         at = 0
@@ -101,73 +109,86 @@ class _Page:
             or (tag == "article" and bool(re.search(r"comment|reply|related|promo", names, re.I)))
         self.parent.append(up)
         self.tag.append(tag)
-        self.path.append(f"{self.path[up]}/{tag}" + (f".{names}" if names else ""))
+        own, inline = len(self.tag) - 1, tag in INLINE
+        self.path.append(self.path[up] if inline else f"{self.path[up]}/{tag}" + (f".{names}" if names else ""))
+        self.block.append(self.block[up] if inline else own)
+        self.layout.append(own if tag in LAYOUT else self.layout[up])
+        self.article.append(own if tag == "article" else self.article[up])
+        self.link.append(self.link[up] or tag == "a")
         self.hidden.append(self.hidden[up] or outside)
-        self._stack.append(len(self.tag) - 1)
+        self._stack.append(own)
 
     def _inside(self, tag: str) -> bool:
         return any(self.tag[e] == tag for e in self._stack)
 
 
-def path_scores(page: _Page) -> dict[str, float]:
-    """Fused and smoothed ratio of each path, in page order."""
+def path_scores(page: _Page) -> tuple[dict[str, float], set[str]]:
+    """The score of each path, the geometric mean of its text and punctuation
+    per block, and the paths that hold mostly links. Link text scores nothing."""
     totals: dict[str, list[int]] = {}
+    last = -1
     for element, text in page.nodes:
         size = len(text.strip())
         if size:
-            own = totals.setdefault(page.path[element], [0, 0, 0])
-            own[0] += size
-            own[1] += len(PUNCTUATION.findall(text))
-            own[2] += 1
-    if not totals:
-        return {}
-    chars, marks, count = np.array(list(totals.values()), dtype=float).T
-    smooth = lambda x: np.convolve(np.pad(x, 1, mode="edge"), [0.25, 0.5, 0.25], mode="valid")
-    fused = smooth(chars / count) * (1.0 + smooth(marks / count))
-    return dict(zip(totals, fused))
-
-
-def _article(page: _Page, scores: dict[str, float]) -> int:
-    """The element that holds the content: the best article or main element,
-    else the deepest container with most of the text on content paths."""
-    floor = THRESHOLD * sum(scores.values()) / len(scores)
-    weight = np.zeros(len(page.tag))
-    marked = np.zeros(len(page.tag))
+            own = totals.setdefault(page.path[element], [0, 0, 0, 0])
+            if page.link[element]:
+                own[3] += size
+            else:
+                own[0] += size
+                own[1] += len(PUNCTUATION.findall(text))
+            own[2] += page.block[element] != last
+            last = page.block[element]
+    scores = {path: math.sqrt(chars / blocks * (1 + marks / blocks))
+              for path, (chars, marks, blocks, _) in totals.items()}
+    return scores, {path for path, (chars, _, _, linked) in totals.items() if linked > chars}
+
+
+def _content(page: _Page) -> list[bool]:
+    """Whether each text node of the page belongs to its main text."""
+    scores, links = path_scores(page)
+    # Text and score times text: of the page, and of each divider and article.
+    sums: dict[int, list[float]] = {-1: [0, 0]}
     for element, text in page.nodes:
         size = len(text.strip())
-        marked[element] += size
-        if size and scores[page.path[element]] >= floor:
-            weight[element] += size
-    for element in range(len(page.tag) - 1, 0, -1):
-        weight[page.parent[element]] += weight[element]
-        marked[page.parent[element]] += marked[element]
-    named = [e for e, tag in enumerate(page.tag) if tag in ("article", "main") and marked[e] > 0]
-    if named:
-        inner = [e for e in named if page.tag[e] == "article"] or named
-        return max(inner, key=lambda e: (weight[e], marked[e], -e))
-    holders = [e for e, tag in enumerate(page.tag)
-               if tag in CONTAINERS and weight[e] >= 0.8 * weight[0]]
-    return holders[-1] if holders else 0
+        if size and not page.link[element]:
+            for part in {-1, page.layout[element], page.article[element] or page.layout[element]}:
+                own = sums.setdefault(part, [0, 0])
+                own[0] += size
+                own[1] += size * scores[page.path[element]]
+    mean = {part: total / size if size else 0.0 for part, (size, total) in sums.items()}
+    floor = min(SENTENCE, THRESHOLD * mean[-1])
+
+    kept, below = [], False
+    for element, text in reversed(page.nodes):
+        if not text.strip():
+            kept.append(True)
+            continue
+        path, article, layout = page.path[element], page.article[element], page.layout[element]
+        score = scores[path]
+        if path not in links:
+            score = max(score, mean.get(article or layout, 0.0))
+        elif article:
+            score = max(score, mean.get(layout, 0.0))
+        content = score >= floor
+        if page.tag[page.block[element]] in HEADINGS:
+            content = content or below
+        else:
+            below = content
+        kept.append(content)
+    return kept[::-1]
 
 
 def main_text(source: str | None) -> str:
-    """The article of an HTML page as plain text; empty where there is none."""
+    """The main text of an HTML page as plain text; empty where there is none."""
     page = _Page(source or "")
-    scores = path_scores(page)
-    if not scores:
-        return ""
-    root = _article(page, scores)
-    inside = np.zeros(len(page.tag), dtype=bool)
-    inside[root] = True
-    for element in range(root + 1, len(page.tag)):
-        inside[element] = inside[page.parent[element]]
-    return " ".join("".join(text for element, text in page.nodes if inside[element]).split())
+    return " ".join("".join(text if content else " " for (_, text), content
+                            in zip(page.nodes, _content(page))).split())
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) of every row of ``pages``.
 
-    A page without an article, or with null or empty HTML, has an empty text.
+    A page without text of its own, or with null or empty HTML, has an empty text.
     Repeated rows are extracted each; other columns are ignored.
     """
     bound_text_batches(pages.sparkSession)

@@ -33,6 +33,19 @@ def test_odd_pages(source, text):
     assert page_text.main_text(source) == text
 
 
+def test_text_in_several_parts_of_a_page():
+    one, two, three = (f"Part {w} tells, in a full sentence, what happened on the day. It ends here."
+                       for w in ("one", "two", "three"))
+    more = "<ul><li><a href=x>More</a></li><li><a href=y>Archive</a></li></ul>"
+    page = (f"<body><div class=x1>{more}</div><main><h1>Day</h1><article><p>{one}</p><ul><li>Rain</li></ul></article>"
+            f"<div>{more}</div><article><h2>Later</h2><p>{two}</p></article><p>{three}</p></main>"
+            f"<div class=x2>{more}</div></body>")
+    assert page_text.main_text(page) == f"Day {one} Rain Later {two} {three}"
+    assert page_text.main_text(f"<article><p>{one}</p><div>{more}</div></article>") == one
+    assert page_text.main_text(f"<article><p>{one}</p></article><article><p>{two * 50}</p></article>") \
+        == f"{one} {two * 50}"
+
+
 def test_extract_pages_keeps_every_row(spark):
     rows = [(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, None)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
