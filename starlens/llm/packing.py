@@ -13,9 +13,10 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,12 @@ from starlens.sources.tables import table_path
 
 TOKENS = 1024
 END_OF_TEXT = 2
+# The tokenizer, and its vocabulary in the form that the faster encoder reads.
+TOKENIZER = "byte_bpe_50k.json"
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# The faster encoder fails on about a million blanks in a row, so it gets only
+# texts of at most this many characters.
+MOST_FAST = 500_000
 
 # The split of a text into pre-tokens that belongs to the vocabulary.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -48,21 +54,31 @@ class Capacity:
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: bytes):
+def _encoder(tokenizer: bytes, ranks: bytes) -> Callable[[str], list[int]]:
+    """Gives the tokenizer's ids of a text, in which the name of a special
+    token is ordinary text: a document cannot write control marks."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    whole = Tokenizer.from_buffer(tokenizer)
+    whole.encode_special_tokens = True
 
+    def encode(text: str) -> list[int]:
+        if len(text) > MOST_FAST:
+            return whole.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+    return encode
 
-def _read_ranks(folder: str) -> bytes:
-    with open(os.path.join(folder, VOCABULARY), "rb") as f:
-        return f.read()
 
+def _read_files(folder: str) -> tuple[bytes, ...]:
+    return tuple(Path(folder, name).read_bytes() for name in (TOKENIZER, VOCABULARY))
 
-def _cut(ranks, most: int):
+
+def _cut(files, most: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoder(ranks.value).encode_ordinary
+        encode = _encoder(*files.value)
         for pdf in batches:
             rows = []
             for doc_id, text in zip(pdf["doc_id"], pdf["text"]):
@@ -83,10 +99,10 @@ def cut_pieces(docs: DataFrame, vocabulary_dir: str, most: int = TOKENS) -> Data
     A null text counts as empty and gives one piece, the end mark."""
     spark = docs.sparkSession
     bound_text_batches(spark)
-    ranks = spark.sparkContext.broadcast(_read_ranks(vocabulary_dir))
+    files = spark.sparkContext.broadcast(_read_files(vocabulary_dir))
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-            .mapInPandas(_cut(ranks, most),
+            .mapInPandas(_cut(files, most),
                          "doc_id long, piece int, start long, length long, ids_crc32 long"))
 
 

@@ -8,6 +8,8 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starlens.llm import importance, mixing, packing, sharding
@@ -110,6 +112,22 @@ def test_plan_respects_every_capacity(capacity):
         assert len(bins) <= 1.01 * len(room)
 
 
+def test_ids_are_those_of_the_tokenizer(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, packing.TOKENIZER))
+    tokenizer.encode_special_tokens = True
+    # Made-up texts: a special token's name, and more blanks than any real text has.
+    texts = ["a <|endoftext|> b", "x" + " " * 1_100_000 + "y", "It's  1,000 Été\n\n 漢字 \U0001f600"]
+    encode = packing._encoder(*packing._read_files(folder))
+    for text in texts:
+        assert encode(text) == tokenizer.encode(text).ids
+    assert 50256 not in encode(texts[0])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes = {r.doc_id: r.n for r in packing.cut_pieces(docs, folder).groupBy("doc_id")
+             .agg(F.sum("length").alias("n")).collect()}
+    assert sizes == {i: len(tokenizer.encode(t).ids) + 1 for i, t in enumerate(texts)}
+
+
 def test_packed_pieces_cover_each_document(spark):
     docs = made_up_docs(spark)
     got = packing.pack_documents(docs).toPandas()
