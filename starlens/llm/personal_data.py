@@ -3,10 +3,11 @@
 Identifiers (e-mail and IP addresses, payment cards, phone numbers) are found
 by their written form. A word can reveal such a value even when the value
 itself is masked, if the corpus shows the two together and hardly ever the
-word alone. Pointwise mutual information between word and value, over all
-documents, measures this: it reaches the value's whole information content
-when the word occurs only beside that value. Words beyond a set share of it
-are marked too, in every document that holds the value.
+word alone. Pointwise mutual information between word and value measures this:
+it reaches the value's whole information content when the word occurs only in
+documents with that value. Words beyond a set share of it are marked too, in
+every document that holds the value. All counts are of documents, and a word
+counts wherever in a document it stands.
 """
 
 from __future__ import annotations
@@ -38,14 +39,10 @@ VALID = {
     "phone": f"length({_DIGITS}) BETWEEN 10 AND 15",
 }
 
-# A word must stand beside a value in this many different surroundings, so
-# that copies of one passage prove nothing.
-MIN_SURROUNDINGS = 3
+# A word and a value must share this many documents.
+MIN_DOCUMENTS = 3
 # Share of a value's information content that a word may carry.
 MAX_DISCLOSURE = 0.8
-# Words on each side of a value that count as its surroundings.
-NEAR_WORDS = 8
-_NEAR_CHARS = 160
 
 _WORD = r"[\p{L}\p{N}_]+"
 
@@ -80,36 +77,34 @@ def identifiers(text: str) -> Column:
     return F.expr(f"array_sort(concat({', '.join(kinds)}))")
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
+def revealing_terms(marked: DataFrame) -> DataFrame:
     """(value, term): words that give protected values away.
 
-    ``docs`` has all texts; ``found`` has doc_id, text and the identifiers of
-    the documents that hold any. Word counts cover every document.
+    ``marked`` has doc_id, text and the identifiers ``base`` of every
+    document. Words inside identifiers do not count.
     """
-    beside = (found.select("text", F.explode("base").alias("b"))
-              .select(F.lower("b.value").alias("value"), F.expr(
-                  f"concat(array_join(slice(reverse(regexp_extract_all(lower(substring(text, "
-                  f"greatest(b.start - {_NEAR_CHARS}, 0) + 1, least(b.start, {_NEAR_CHARS}))), "
-                  f"{_quoted(_WORD)}, 0)), 1, {NEAR_WORDS}), ' '), ' ', "
-                  f"array_join(slice(regexp_extract_all(lower(substring(text, b.end + 1, {_NEAR_CHARS})), "
-                  f"{_quoted(_WORD)}, 0), 1, {NEAR_WORDS}), ' '))").alias("near"))
-              .distinct())
-    often = (beside.groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
-             .where(F.col("n_value") >= MIN_SURROUNDINGS))
-    together = (beside.join(often, "value")
-                .select("value", "n_value", F.explode(F.array_distinct(F.split("near", " "))).alias("term"))
-                .where("term <> ''").groupBy("value", "n_value", "term")
-                .agg(F.count(F.lit(1)).alias("n_both"))
-                .where(F.col("n_both") >= MIN_SURROUNDINGS))
-    words = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
-                 F.lower("text"), F.lit(_WORD), 0))).alias("term"))
-             .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    total = docs.agg(F.count(F.lit(1)).alias("n_docs"))
-    # log2(p(t,v) / (p(t) p(v))) against log2(1 / p(v))
-    return (together.join(words, "term").join(F.broadcast(total))
-            .where(F.log2(F.expr("double(n_both) * n_docs / (double(greatest(n_term, n_both)) * n_value)"))
-                   >= MAX_DISCLOSURE * F.log2(F.expr("double(n_docs) / least(n_value, n_docs)")))
-            .where("n_docs > n_value").select("value", "term"))
+    outside = mask("text", "transform(base, b -> named_struct('start', b.start, 'end', b.end, 'label', ' '))")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("outside"), F.lit(_WORD), F.lit(0)))
+    texts = marked.withColumn("outside", F.when(F.size("base") > 0, outside).otherwise(F.col("text")))
+    held = marked.where("size(base) > 0").select("doc_id", F.explode(F.expr(
+        "array_distinct(transform(base, b -> lower(b.value)))")).alias("value"))
+    often = (held.groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
+             .where(F.col("n_value") >= MIN_DOCUMENTS))
+    values = held.join(often, "value").groupBy("doc_id").agg(F.collect_set("value").alias("values"))
+    together = (texts.where("size(base) > 0").select("doc_id", "outside").join(values, "doc_id")
+                .select("values", F.explode(words).alias("term"))
+                .select("term", F.explode("values").alias("value"))
+                .groupBy("value", "term").agg(F.count(F.lit(1)).alias("n_both"))
+                .where(F.col("n_both") >= MIN_DOCUMENTS))
+    counts = (texts.select(F.explode(words).alias("term"))
+              .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
+    total = marked.agg(F.count(F.lit(1)).alias("n_docs"))
+    # log2(p(t,v) / (p(t) p(v))) against log2(1 / p(v)); times the documents
+    # shared it must also exceed what chance gives among so many words.
+    return (together.join(often, "value").join(counts, "term").join(F.broadcast(total))
+            .withColumn("bits", F.log2(F.expr("double(n_both) * n_docs / (double(n_term) * n_value)")))
+            .where(F.col("bits") >= MAX_DISCLOSURE * F.log2(F.expr("double(n_docs) / n_value")))
+            .where("n_docs > n_value AND n_both * bits >= 2 * log2(n_docs)").select("value", "term"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -126,7 +121,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = marked.where("size(base) > 0")
     hidden = (found.select("doc_id", F.explode(F.expr("array_distinct(transform(base, b -> lower(b.value)))"))
                            .alias("value"))
-              .join(revealing_terms(rows, found), "value").groupBy("doc_id")
+              .join(revealing_terms(marked), "value").groupBy("doc_id")
               .agg(F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}_])(?:"),
                             F.array_join(F.array_sort(F.collect_set("term")), "|"),
                             F.lit(r")(?![\p{L}\p{N}_])")).alias("pattern")))

@@ -107,6 +107,15 @@ def test_revealing_word_is_removed(spark):
     assert mask_personal_data(spark, df.limit(0), "").count() == 0
 
 
+def test_revealing_name_far_from_a_value_and_in_repeated_passages(spark):
+    far = " ".join(["plain text goes on"] * 60)
+    rows = [(i, f"Zorblax {far} write to q@r.example", "en", "s", 0, 0) for i in range(20)]
+    rows += [(100 + i, f"{far} number {i}, write to us", "en", "s", 0, 0) for i in range(300)]
+    got = {r.doc_id: r.text for r in mask_personal_data(spark, spark.createDataFrame(rows, DOCS), "").collect()}
+    assert all(got[i] == f"[...] {far} write to [EMAIL]" for i in range(20))
+    assert got[100] == rows[20][1]
+
+
 def test_quality_counts_and_cutoffs():
     text = "A b c A b c d\nx\n \nx\nA! #|"
     s = quality_rules.text_stats([text, None, "", "a a a a"]).to_dict("records")
