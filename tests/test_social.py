@@ -10,7 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starlens.operators import graph, social
+from starlens.operators import graph, graph_parts, social
 from starlens.sources.tables import REVIEW_SCHEMA, USER_SCHEMA
 
 
@@ -114,25 +114,67 @@ def test_closeness_matches_breadth_first_search(spark):
         assert got[u][0] == reach and got[u][1] == pytest.approx(c)
 
 
-@pytest.mark.parametrize("words,batch_rows", [(1, 1), (1, 512), (2, 512)])
-def test_closeness_in_several_words_rows_and_batches(spark, monkeypatch, words, batch_rows):
-    monkeypatch.setattr(graph, "WORDS", words)
-    rng = random.Random(5)
-    names = [f"u{i:03d}" for i in range(150)]
-    edges = [(s, rng.choice(names)) for s in names[:140] for _ in range(2)]
+def _random_friends(rng, count, writers):
+    """Users of whom the first ``writers`` follow two others nearby, a few follow anyone, and many follow one."""
+    names = [f"u{i:03d}" for i in range(count)]
+    edges = [(s, names[(i + rng.randint(1, 9)) % count]) for i, s in enumerate(names[:writers]) for _ in range(2)]
+    edges += [(rng.choice(names[:writers]), rng.choice(names)) for _ in range(count // 20)]
+    edges += [(s, names[7]) for s in names[:writers:4]]
     friends = collections.defaultdict(list)
     for s, d in edges:
         friends[s].append(d)
-    rows = [(u, ", ".join(friends[u]) or "None", "", 0, 1) for u in names]
-    users = _users(spark, rows)
+    return names, edges, [(u, ", ".join(friends[u]) or "None", "", 0, 1) for u in names]
+
+
+@pytest.mark.parametrize("part_nodes,words", [(1000, 1), (40, 8)])
+def test_closeness_in_any_number_of_parts_and_batches(spark, monkeypatch, part_nodes, words):
+    monkeypatch.setattr(graph_parts.distance_sums, "__defaults__", (words,))
+    names, edges, rows = _random_friends(random.Random(5), 150, 140)
     got = {r.user_id: (r.reachable, r.closeness)
-           for r in graph.closeness(users, batch_rows=batch_rows).collect()}
+           for r in graph.closeness(_users(spark, rows), part_nodes=part_nodes).collect()}
     want = _brute_closeness(edges, names)
     assert set(got) == set(want)
     for u, (reach, c) in want.items():
         assert got[u][0] == reach and got[u][1] == pytest.approx(c)
 
 
+def _brute_betweenness(edges, nodes):
+    adj = collections.defaultdict(set)
+    for s, d in edges:
+        adj[s].add(d)
+    score = dict.fromkeys(nodes, 0.0)
+    for source in nodes:
+        dist, paths, order = {source: 0}, collections.Counter({source: 1}), [source]
+        for v in order:
+            for w in adj[v]:
+                if w not in dist:
+                    dist[w] = dist[v] + 1
+                    order.append(w)
+                if dist[w] == dist[v] + 1:
+                    paths[w] += paths[v]
+        delta = collections.Counter()
+        for v in reversed(order):
+            delta[v] = sum(paths[v] / paths[w] * (1 + delta[w]) for w in adj[v] if dist[w] == dist[v] + 1)
+            score[v] += delta[v] if v != source else 0.0
+    return score
+
+
+@pytest.mark.parametrize("part_nodes", [1000, 40])
+def test_betweenness_in_any_number_of_parts(spark, part_nodes):
+    names, edges, rows = _random_friends(random.Random(8), 120, 110)
+    got = {r.user_id: r.betweenness
+           for r in graph.betweenness(_users(spark, rows), samples=500, part_nodes=part_nodes).collect()}
+    assert got == pytest.approx(_brute_betweenness(edges, names))
+
+
+def test_empty_graph(spark):
+    nobody = _users(spark, [("a", "None", "", 0, 1)]).limit(0)
+    alone = _users(spark, [("a", "a, b", "", 0, 1)])
+    assert graph.closeness(nobody).count() == graph.betweenness(nobody).count() == 0
+    assert [tuple(r) for r in graph.closeness(alone).collect()] == [("a", 0, 0.0)]
+    assert [tuple(r) for r in graph.betweenness(alone).collect()] == [("a", 0.0)]
+
+
 def test_sampled_closeness_is_exact_with_all_targets_and_close_with_half(spark):
     rng = random.Random(11)
     names = [f"u{i:03d}" for i in range(200)]
