@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlens.operators import factorize as FZ
+from starlens.operators import pair_ranking
 from starlens.operators import recommend as R
 from starlens.sources.profiles import merge_profiles, read_profiles
 from starlens.sources.tables import load_dataset, read_table
@@ -76,8 +77,8 @@ def test_hybrid_ranker_auc(spark, split):
     assert all(math.isclose(r.s, 1.0) for r in sums)
     model = FZ.fit_hybrid(inputs, components=8, rounds=10)
     ranked = FZ.rank_test_items(model, inputs)
-    report = {r.metric: r.value for r in FZ.hybrid_report(ranked, inputs.test).collect()}
-    assert report["mean_auc"] > 0.6
+    report = {r.metric: r.value for r in FZ.hybrid_report(ranked, inputs).collect()}
+    assert report["mean_auc"] > max(0.6, report["popularity_auc"])
     n_items = inputs.interactions.select("item_code").distinct().count()
     assert ranked.where((F.col("rank") < 1) | (F.col("rank") > n_items + 1)).count() == 0
     users = inputs.test.select("user_code").distinct()
@@ -102,6 +103,18 @@ def test_social_features_move_scores_and_new_items_rank_low(spark, split):
     assert FZ.rank_test_items(model, inputs).where("item_code = 9999").first()["rank"] > 1
 
 
+def test_pairs_in_several_blocks(spark, split, monkeypatch):
+    monkeypatch.setattr(pair_ranking, "USERS_IN_BLOCK", 50)
+    monkeypatch.setattr(pair_ranking, "ITEMS_IN_BLOCK", 25)
+    social = split.select("user_code").distinct().withColumn("fans", F.lit(1.0))
+    inputs = FZ.hybrid_inputs(split, social)
+    model = FZ.fit_hybrid(inputs, components=8, rounds=2)
+    assert model.items.count() == inputs.interactions.select("item_code").distinct().count()
+    assert model.features.count() == social.count() + 1
+    report = {r.metric: r.value for r in FZ.hybrid_report(FZ.rank_test_items(model, inputs), inputs).collect()}
+    assert report["mean_auc"] > 0.6
+
+
 def test_project_factors(spark, split):
     _, model = FZ.biased_factorization(split, factors=4, rounds=3)
     xy = FZ.project_factors(model.items, "item_code")
