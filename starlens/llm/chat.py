@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlens.llm.batches import map_frames
 from starlens.session import cut_lineage
 
 # A turn is written as <turn ROLE>TEXT</turn> and a line end. In texts and
@@ -108,7 +109,7 @@ def format_branches(messages: DataFrame, keep: int | None = None) -> DataFrame:
             yield pdf[["tree", "leaf"]].assign(
                 text=[text for text, _ in done],
                 loss=[[{"start": a, "end": b} for a, b in spans] for _, spans in done])
-    return rows.mapInPandas(run, "tree long, leaf long, text string, "
+    return map_frames(rows, run, f"tree {rows.schema['tree'].dataType.simpleString()}, leaf long, text string, "
                                  "loss array<struct<start:long,end:long>>")
 
 
@@ -117,16 +118,19 @@ def format_conversations(turns: DataFrame, keep: int = 1) -> DataFrame:
 
     Each row answers the one before it in order of turn; rows of one turn
     follow each other by role and text, and repeated rows all stay. Null texts
-    count as empty. An empty table gives no conversation.
+    count as empty. Rows without a conv_id are one conversation. An empty table
+    gives no conversation.
     """
+    # As text, a missing id has a value of its own that joins can match.
+    tree = F.coalesce(F.col("conv_id").cast("long").cast("string"), F.lit(""))
     order = Window.partitionBy("tree").orderBy("turn", "role", "text")
-    messages = (turns.select(F.col("conv_id").cast("long").alias("tree"), "turn",
+    messages = (turns.select(tree.alias("tree"), "turn",
                              F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"))
                 .withColumn("node", F.row_number().over(order).cast("long"))
                 .select("tree", "node", F.when(F.col("node") > 1, F.col("node") - 1).alias("parent"),
                         F.lit(0.0).alias("score"), "role", "text"))
     return (format_branches(cut_lineage(messages), keep)
-            .select(F.col("tree").alias("conv_id"), "text", "loss"))
+            .select(F.nullif("tree", F.lit("")).cast("long").alias("conv_id"), "text", "loss"))
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:
@@ -143,5 +147,5 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
                              len(learned), sha(learned), len(text)))
             yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars",
                                               "loss_sha256", "formatted_chars"])
-    return formatted.mapInPandas(run, "conv_id long, n_turns long, turns_sha256 string, "
+    return map_frames(formatted, run, "conv_id long, n_turns long, turns_sha256 string, "
                                       "loss_chars long, loss_sha256 string, formatted_chars long")

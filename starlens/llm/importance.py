@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.columns import seeded_uniform
 from starlens.llm import shingles
-from starlens.llm.batches import bound_text_batches
+from starlens.llm.batches import bound_text_batches, map_frames
 from starlens.llm.ranks import group_ranks
 from starlens.session import cut_lineage
 from starlens.sources.tables import table_path
@@ -96,11 +96,12 @@ def resample(docs: DataFrame, target: DataFrame, share: float | None = None,
             own = [features(words) for words in shingles.word_runs(pdf["text"])]
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "n_features": [len(x) for x in own],
                                 "log_weight": [float(ratios.value[x].sum(dtype=np.float64)) for x in own]})
-    scored = cut_lineage(rows.mapInPandas(run, "doc_id long, n_features long, log_weight double"))
+    scored = cut_lineage(map_frames(rows, run, "doc_id long, n_features long, log_weight double"))
     most = int(round(share * scored.count()))
     noisy = (scored.withColumn("noisy", F.col("log_weight") - F.log(-F.log(seeded_uniform(seed, F.col("doc_id")))))
              .withColumn("all", F.lit(0))
-             .withColumn("piece", -F.round(F.greatest(F.least("noisy", F.lit(100.0)), F.lit(-100.0)) * 20))
+             # Long texts have large weights, so pieces widen with the weight.
+             .withColumn("piece", -F.round(F.signum("noisy") * F.log1p(F.abs("noisy")) * 200))
              .withColumn("order", -F.col("noisy")))
     return (group_ranks(noisy, ["all"], ["piece"], ["order", "doc_id"])
             .select("doc_id", "n_features", "log_weight", (F.col("rank") < most).alias("kept")))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm import shingles
-from starlens.llm.batches import bound_text_batches
+from starlens.llm.batches import bound_text_batches, map_frames
 from starlens.llm.components import connected_components
 from starlens.session import cut_lineage
 from starlens.sources.tables import table_path
@@ -127,7 +127,7 @@ def _confirm(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray,
 
 def _links_in_part(width: int, percent: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.drop_duplicates("doc_id").sort_values("doc_id")
+        pdf = pdf.drop_duplicates(["doc_id", "text"]).sort_values(["doc_id", "text"])
         ids = pdf["doc_id"].to_numpy()
         sets = list(shingles.shingle_sets(pdf["text"], width))
         if len(sets) == 2:
@@ -162,15 +162,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     at least ``percent`` percent of their union. ``component_id`` is the least
     doc_id reachable by links and ``kept`` marks the document that stands for
     its component. Null, empty and word-free texts are linked with nothing. A
-    row that is repeated under one doc_id is returned as often. A null doc_id
+    row that is repeated under one doc_id is returned as often; if the texts
+    under one doc_id differ, it is linked by each of them. A null doc_id
     is linked with nothing and kept, its component null. Columns other than
     doc_id and text are ignored.
     """
     bound_text_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.col("text").cast("string").alias("text"))
-    sketch = cut_lineage(rows.mapInPandas(
-        _sketches(width),
+    sketch = cut_lineage(map_frames(
+        rows, _sketches(width),
         "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
     same_set = ["n_shingles", "set_a", "set_b"]
     usable = sketch.where("n_shingles > 0 AND doc_id IS NOT NULL")

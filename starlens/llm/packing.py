@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm.batches import bound_text_batches
+from starlens.llm.batches import bound_text_batches, map_frames
 from starlens.llm.ranks import group_ranks
 from starlens.session import cut_lineage
 from starlens.sources.tables import table_path
@@ -100,10 +100,9 @@ def cut_pieces(docs: DataFrame, vocabulary_dir: str, most: int = TOKENS) -> Data
     spark = docs.sparkSession
     bound_text_batches(spark)
     files = spark.sparkContext.broadcast(_read_files(vocabulary_dir))
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-            .mapInPandas(_cut(files, most),
-                         "doc_id long, piece int, start long, length long, ids_crc32 long"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return map_frames(rows, _cut(files, most), "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def plan_sequences(histogram: dict[int, int], capacity: Capacity = Capacity()) -> pd.DataFrame:
@@ -156,10 +155,10 @@ def _place(plan) -> object:
         starts = table["length"].to_numpy() * shift + table["first_rank"].to_numpy()
         order = np.argsort(starts)
         for pdf in batches:
-            key = pdf["length"].to_numpy() * shift + pdf["rank"].to_numpy()
+            rank = pdf["rank"].to_numpy(dtype=np.int64)
+            key = pdf["length"].to_numpy(dtype=np.int64) * shift + rank
             at = table.iloc[order[np.searchsorted(starts[order], key, side="right") - 1]]
-            pdf["sequence_id"] = at["first_sequence"].to_numpy() + pdf["rank"].to_numpy() \
-                - at["first_rank"].to_numpy()
+            pdf["sequence_id"] = at["first_sequence"].to_numpy() + rank - at["first_rank"].to_numpy()
             pdf["offset"] = at["offset"].to_numpy()
             yield pdf.drop(columns=["rank"])
     return run
@@ -178,8 +177,8 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
     ranked = group_ranks(stored.withColumn("_block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(64))),
                          ["length"], ["_block"], ["doc_id", "piece"])
     fields = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    return ranked.select(*fields, "rank").mapInPandas(
-        _place(plan), "doc_id long, piece int, start long, length long, ids_crc32 long, "
+    return map_frames(ranked.select(*fields, "rank"), _place(plan),
+                      "doc_id long, piece int, start long, length long, ids_crc32 long, "
                       "sequence_id long, offset long")
 
 

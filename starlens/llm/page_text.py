@@ -3,7 +3,7 @@
 Text nodes that share the path of tags from the root are one kind of content:
 article paragraphs hold much text and punctuation per block, menus and notices
 little. The two ratios of a path are fused into its score, and every block of
-the page whose path reaches the threshold is kept, in page order. Short blocks
+the page whose path reaches a share of the page's mean score is kept, in page order. Short blocks
 such as list items also pass by the mean score of the text they stand in, and
 headings by that of the text they head.
 """
@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm.batches import bound_text_batches
+from starlens.llm.batches import bound_text_batches, map_frames
 from starlens.sources.tables import table_path
 
 # Markup: comments, elements whose content is no HTML, declarations, tags.
@@ -44,7 +44,7 @@ ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 "
                            "header hr main nav ol p pre section table ul".split())
 
-# Parts of a page that are never its article.
+# Tags and names that the surroundings of an article usually have.
 OUTSIDE = frozenset("nav footer aside form button select dialog menu head".split())
 OUTSIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disqus|footer|"
@@ -52,10 +52,13 @@ OUTSIDE_NAMES = re.compile(
     r"sidebar|social|sponsored|subscribe|toolbar|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?¡¿。，]")
 
-# A path is content from this share of the page's mean score, and in any case
-# from the score of a plain sentence: 50 characters with one mark.
-THRESHOLD = 0.5
-SENTENCE = 10.0
+# A path is content from this share of the page's mean score.
+THRESHOLD = 0.4
+
+# A part named like surroundings is opened when it holds so many times the text
+# of the rest of the page, which counts as a short sentence at least.
+MISNAMED = 3
+SHORT_TEXT = 50
 
 
 class _Page:
@@ -63,8 +66,9 @@ class _Page:
 
     def __init__(self, source: str):
         self.parent, self.tag = [-1], ["#page"]
-        self.path, self.hidden = [""], [False]
-        # The block, divider and article around each element (0: none), and whether it is in a link.
+        self.path, self.outside = [""], [False]
+        # The outermost part named like a page's surroundings, the block, the divider and the
+        # article around each element (0: none), and whether it is in a link.
         self.block, self.layout, self.article, self.link = [0], [0], [0], [False]
         self.nodes: list[tuple[int, str]] = []
         self._stack = [0]
@@ -75,9 +79,10 @@ class _Page:
             if m["tag"]:
                 self._tag(m["tag"].lower(), bool(m["end"]), m["attributes"])
         self._text(source[at:])
+        self._drop_surroundings()
 
     def _text(self, text: str) -> None:
-        if text and not self.hidden[self._stack[-1]]:
+        if text:
             self.nodes.append((self._stack[-1], html.unescape(text)))
 
     def _close(self, tags: set[str] | frozenset[str], within: frozenset[str] = frozenset()) -> None:
@@ -104,9 +109,7 @@ class _Page:
         up = self._stack[-1]
         names = " ".join(v.strip("\"'") for _, v in ATTRIBUTE.findall(attributes))
         outside = tag in OUTSIDE or (tag == "header" and not self._inside("article")) \
-            or (bool(names) and tag not in ("html", "body", "article", "main")
-                and bool(OUTSIDE_NAMES.search(names))) \
-            or (tag == "article" and bool(re.search(r"comment|reply|related|promo", names, re.I)))
+            or (bool(names) and tag not in ("html", "body", "main") and bool(OUTSIDE_NAMES.search(names)))
         self.parent.append(up)
         self.tag.append(tag)
         own, inline = len(self.tag) - 1, tag in INLINE
@@ -115,12 +118,38 @@ class _Page:
         self.layout.append(own if tag in LAYOUT else self.layout[up])
         self.article.append(own if tag == "article" else self.article[up])
         self.link.append(self.link[up] or tag == "a")
-        self.hidden.append(self.hidden[up] or outside)
+        self.outside.append(outside)
         self._stack.append(own)
 
     def _inside(self, tag: str) -> bool:
         return any(self.tag[e] == tag for e in self._stack)
 
+    def _drop_surroundings(self) -> None:
+        """Drops the text of parts that are named like a page's surroundings.
+
+        Names can mislead: a wrapper may be called "has-sidebar", or a form may
+        hold the whole page. While the rest has no article, a part that holds
+        far more text than the rest is opened, and only the parts named so
+        inside it are dropped.
+        """
+        while True:
+            hidden = [0]
+            for own in range(1, len(self.tag)):
+                hidden.append(hidden[self.parent[own]] or (own if self.outside[own] else 0))
+            sizes: dict[int, int] = {0: 0}
+            article = False
+            for element, text in self.nodes:
+                size = len(text.strip())
+                if size and not self.link[element]:
+                    sizes[hidden[element]] = sizes.get(hidden[element], 0) + size
+                    article = article or (not hidden[element] and self.article[element] > 0)
+            rest = sizes.pop(0)
+            largest = max(sizes, key=sizes.get, default=0)
+            if article or not largest or sizes[largest] < MISNAMED * max(rest, SHORT_TEXT):
+                break
+            self.outside[largest] = False
+        self.nodes = [node for node in self.nodes if not hidden[node[0]]]
+
 
 def path_scores(page: _Page) -> tuple[dict[str, float], set[str]]:
     """The score of each path, the geometric mean of its text and punctuation
@@ -156,7 +185,7 @@ def _content(page: _Page) -> list[bool]:
                 own[0] += size
                 own[1] += size * scores[page.path[element]]
     mean = {part: total / size if size else 0.0 for part, (size, total) in sums.items()}
-    floor = min(SENTENCE, THRESHOLD * mean[-1])
+    floor = THRESHOLD * mean[-1]
 
     kept, below = [], False
     for element, text in reversed(page.nodes):
@@ -198,9 +227,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             text = pd.Series([main_text(x) for x in pdf["html"]], dtype=object)
             yield pd.DataFrame({"page_id": pdf["page_id"], "url": pdf["url"], "text": text,
                                 "n_chars": [len(t) for t in text]})
-    return (pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                         F.col("html").cast("string").alias("html"))
-            .mapInPandas(run, "page_id long, url string, text string, n_chars long"))
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
+                        F.col("html").cast("string").alias("html"))
+    return map_frames(rows, run, "page_id long, url string, text string, n_chars long")
 
 
 def extract_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:

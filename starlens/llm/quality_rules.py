@@ -17,11 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm import shingles
-from starlens.llm.batches import bound_text_batches
+from starlens.llm.batches import bound_text_batches, map_frames
 from starlens.session import cut_lineage
 from starlens.sources.tables import table_path
 
@@ -141,9 +142,9 @@ def measure(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             yield pd.concat([pdf[["doc_id", "lang"]], text_stats(pdf["text"])], axis=1)
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
-                        F.col("text").cast("string").alias("text"))
-            .mapInPandas(run, "doc_id long, lang string, " + ", ".join(f"{c} long" for c in STATS)))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
+                       F.col("text").cast("string").alias("text"))
+    return map_frames(rows, run, "doc_id long, lang string, " + ", ".join(f"{c} long" for c in STATS))
 
 
 def fit_cutoffs(measured: DataFrame, labels: DataFrame) -> dict[tuple[str | None, str], int]:
@@ -177,7 +178,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for pdf in batches:
             yield pdf.assign(base_failed=base_failed(pdf), kept=verdict(pdf, pdf["lang"], chosen))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in measured.schema)
-    return measured.mapInPandas(run, schema + ", base_failed boolean, kept boolean")
+    return map_frames(measured, run, schema + ", base_failed boolean, kept boolean")
 
 
 def judge_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +195,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     chosen = fit_cutoffs(measure(docs), labels)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield pdf[verdict(text_stats(pdf["text"]), pdf["lang"], chosen).to_numpy()]
-    return docs.mapInPandas(run, docs.schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text, lang = (batch.column(name).to_pandas() for name in ("text", "lang"))
+            yield batch.filter(pa.array(verdict(text_stats(text), lang, chosen).to_numpy()))
+    return docs.mapInArrow(run, docs.schema)
