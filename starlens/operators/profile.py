@@ -12,9 +12,12 @@ points costs 200 rows per distinct value, however many rows share it.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import combinations, permutations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -345,46 +348,72 @@ def review_count_spread_by_open(businesses: DataFrame, points: int = 200) -> Dat
         "q1", "median", "q3")
 
 
-def _pair_rows(t: Tables, table: str) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """(column_a, column_b, x, y) for every unordered pair (names sorted) of a
-    table's pair columns with both values present; one generator per row,
-    so the expressions stay small and inside generated code."""
-    cols = PAIR_COLUMNS[table]
-    df = _profiled(t, table, dedup_reviews=True).select(
-        *[F.col(c).cast("double").alias(c) for c in cols])
-    pairs = [tuple(sorted(p)) for p in combinations(cols, 2)]
-    cells = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                               F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs])
-    rows = df.select(F.inline(cells)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    return rows, pairs
+def _pair_table(t: Tables, table: str) -> tuple[DataFrame, list[str]]:
+    """A table's pair columns as doubles, and their names in order."""
+    cols = sorted(PAIR_COLUMNS[table])
+    return _profiled(t, table, dedup_reviews=True).select(*[F.col(c).cast("double").alias(c) for c in cols]), cols
+
+
+def _columns(batch: pa.RecordBatch) -> np.ndarray:
+    """A row for each column; missing values are NaN."""
+    return np.stack([c.to_numpy(zero_copy_only=False).astype(np.float64) for c in batch.columns])
+
+
+def pair_sums(rows: DataFrame) -> DataFrame:
+    """(a, b, n, low, high, x, xx, xy) of each ordered pair of columns, by
+    position: rows where both are non-null, and over those the extremes, sum
+    and square sum of column a and the sum of products.
+
+    Sums are taken from the columns' means, so that large values keep their
+    digits. Every task sends one row a pair, whatever the number of its rows.
+    """
+    width = len(rows.columns)
+    means = np.array([m or 0.0 for m in rows.agg(*[F.avg(c) for c in rows.columns]).first()])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, x, xx, xy = np.zeros((4, width, width))
+        low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+        for batch in batches:
+            values = _columns(batch)
+            known = ~np.isnan(values)
+            centred, mask = np.where(known, values - means[:, None], 0.0), known.astype(np.float64)
+            n += mask @ mask.T
+            x += centred @ mask.T
+            xx += centred ** 2 @ mask.T
+            xy += centred @ centred.T
+            for b in range(width):
+                own = values[:, known[b]]
+                low[:, b] = np.fmin(low[:, b], np.fmin.reduce(own, axis=1, initial=np.inf))
+                high[:, b] = np.fmax(high[:, b], np.fmax.reduce(own, axis=1, initial=-np.inf))
+        at = np.indices((width, width), dtype=np.int32).reshape(2, -1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (*at, n.ravel().astype(np.int64), *(m.ravel() for m in (low, high, x, xx, xy)))],
+            ["a", "b", "n", "low", "high", "x", "xx", "xy"])
+    parts = rows.mapInArrow(run, "a int, b int, n long, low double, high double, x double, xx double, xy double")
+    return parts.where("a <> b").groupBy("a", "b").agg(
+        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"),
+        *[F.sum(c).alias(c) for c in ("x", "xx", "xy")])
 
 
 def correlation_matrix(t: Tables) -> DataFrame:
     """Pearson r of each ordered pair of numeric columns per table, over rows
-    where both are non-null. Rows become (pair, x, y) and one grouped
-    aggregate, combined map-side, serves every pair."""
+    where both are non-null."""
     parts = []
     for table in PAIR_COLUMNS:
-        rows, pairs = _pair_rows(t, table)
-        agg = rows.groupBy("column_a", "column_b").agg(
-            F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("r"),
-            F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"))
-        spark = t.businesses.sparkSession
-        every = spark.createDataFrame(pairs, "column_a string, column_b string")
-        full = every.join(agg, ["column_a", "column_b"], "left")
-        ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-        r = F.when(ok, F.least(F.greatest(F.col("r"), F.lit(-1.0)), F.lit(1.0)))
-        both = F.array(
-            F.struct(F.col("column_a").alias("a"), F.col("column_b").alias("b")),
-            F.struct(F.col("column_b").alias("a"), F.col("column_a").alias("b")))
-        parts.append(full.select(F.lit(table).alias("table"), F.explode(both).alias("p"),
-                                 F.coalesce(F.col("n"), F.lit(0)).alias("n"), r.alias("r"))
-                     .select("table", F.col("p.a").alias("column_a"),
-                             F.col("p.b").alias("column_b"), "n", "r"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows, cols = _pair_table(t, table)
+        every = rows.sparkSession.createDataFrame(list(permutations(range(len(cols)), 2)), "a int, b int")
+        sums = every.join(pair_sums(rows), ["a", "b"], "left")
+        other = sums.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("x").alias("y"),
+                            F.col("xx").alias("yy"), (F.col("high") > F.col("low")).alias("varies"))
+        spread = (F.col("n") * F.col("xx") - F.col("x") ** 2) * (F.col("n") * F.col("yy") - F.col("y") ** 2)
+        r = (F.col("n") * F.col("xy") - F.col("x") * F.col("y")) / F.sqrt(spread)
+        ok = (F.col("n") >= 2) & (F.col("high") > F.col("low")) & F.col("varies") & (spread > 0)
+        name = lambda at: F.element_at(F.array(*map(F.lit, cols)), F.col(at) + 1)
+        parts.append(sums.join(other, ["a", "b"]).select(
+            F.lit(table).alias("table"), name("a").alias("column_a"), name("b").alias("column_b"),
+            F.coalesce("n", F.lit(0)).alias("n"),
+            F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("r")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stars_review_count_trend(businesses: DataFrame) -> DataFrame:
@@ -402,30 +431,57 @@ def stars_review_count_trend(businesses: DataFrame) -> DataFrame:
                       F.when(fit, F.col("my") - slope * F.col("mx")).alias("intercept"))
 
 
+def _bins(x: np.ndarray, low: float, high: float, bins: int) -> np.ndarray:
+    """``equal_width_bin`` for arrays, counted from 0."""
+    if low == high:
+        low, high = low - 0.5, high + 0.5
+    width = (high - low) / bins
+    near = np.floor((x - low) / width) + 1
+    raw = near - (x < low + (near - 1) * width) + (x >= low + near * width)
+    return np.clip(raw, 1, bins).astype(np.int64) - 1
+
+
 def pair_bins(t: Tables, bins: int = 20) -> DataFrame:
     """Joint histogram of each unordered pair of columns per table.
 
-    Rows become (pair, x, y); each pair's bounds come from a grouped
-    aggregate (a few numbers per pair, broadcast back), and cell counts
-    combine map-side, so the shuffle carries at most pairs x bins^2 rows
-    per task.
+    The bounds of every pair come first, a few numbers each. Then each task
+    counts the cells of all pairs and sends those in use.
     """
     parts = []
     for table in PAIR_COLUMNS:
-        rows, _ = _pair_rows(t, table)
-        pair = ["column_a", "column_b"]
-        bounds = rows.groupBy(*pair).agg(F.min("x").alias("lx"), F.max("x").alias("hx"),
-                                         F.min("y").alias("ly"), F.max("y").alias("hy"))
-        cells = (rows.join(F.broadcast(bounds), pair)
-                 .groupBy(*pair,
-                          equal_width_bin(F.col("x"), F.col("lx"), F.col("hx"), bins).alias("bin_a"),
-                          equal_width_bin(F.col("y"), F.col("ly"), F.col("hy"), bins).alias("bin_b"))
-                 .agg(F.count(F.lit(1)).alias("count")))
-        parts.append(cells.select(F.lit(table).alias("table"), *pair, "bin_a", "bin_b", "count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows, cols = _pair_table(t, table)
+        found = pair_sums(rows).where("n > 0").collect()
+        bounds = {(r.a, r.b): (r.low, r.high) for r in found}
+        pairs = sorted(p for p in bounds if p[0] < p[1])
+
+        def run(batches: Iterator[pa.RecordBatch], bounds=bounds, pairs=pairs) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros((len(pairs), bins * bins), dtype=np.int64)
+            for batch in batches:
+                values = _columns(batch)
+                known = ~np.isnan(values)
+                placed = {}
+                for own, (a, b) in zip(counts, pairs):
+                    both = known[a] & known[b]
+                    cell = 0
+                    for column, (low, high) in ((a, bounds[a, b]), (b, bounds[b, a])):
+                        if (column, low, high) not in placed:
+                            with np.errstate(invalid="ignore"):
+                                at = _bins(np.where(known[column], values[column], low), low, high, bins)
+                            placed[column, low, high] = at
+                        cell = cell * bins + placed[column, low, high][both]
+                    own += np.bincount(cell, minlength=bins * bins)
+            pair, cell = np.nonzero(counts)
+            names = np.array(pairs, dtype=np.int32).reshape(-1, 2)[pair]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (names[:, 0], names[:, 1], (cell // bins + 1).astype(np.int32),
+                                       (cell % bins + 1).astype(np.int32), counts[pair, cell])],
+                ["a", "b", "bin_a", "bin_b", "n"])
+        name = lambda at: F.element_at(F.array(*map(F.lit, cols)), F.col(at) + 1)
+        parts.append(rows.mapInArrow(run, "a int, b int, bin_a int, bin_b int, n long")
+                     .groupBy("a", "b", "bin_a", "bin_b").agg(F.sum("n").alias("count"))
+                     .select(F.lit(table).alias("table"), name("a").alias("column_a"), name("b").alias("column_b"),
+                             "bin_a", "bin_b", "count"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def preview_rows(t: Tables, n: int = 5) -> DataFrame:
