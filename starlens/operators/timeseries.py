@@ -420,41 +420,29 @@ def adf_statistic(y: np.ndarray, max_lag: int | None = None):
     if len(dy) - max_lag < max_lag + 3:
         return None
 
-    def design(lag: int, start: int):
+    def fit(lag: int, start: int):
+        """Orthogonal columns, triangle and target of the regression with ``lag`` lags."""
         m = len(dy)
         x = [np.ones(m - start), y[start:m]] + [dy[start - i:m - i] for i in range(1, lag + 1)]
-        return np.column_stack(x), dy[start:]
-
-    best = None
-    for lag in range(max_lag + 1):
-        x, z = design(lag, max_lag)
-        beta, *_ = np.linalg.lstsq(x, z, rcond=None)
-        resid = z - x @ beta
-        m = len(z)
-        ssr = float(resid @ resid)
-        if ssr <= 0:
-            continue
-        aic = m * math.log(ssr / m) + 2 * x.shape[1]
-        if best is None or aic < best[0]:
-            best = (aic, lag)
-    if best is None:
+        return *np.linalg.qr(np.column_stack(x)), dy[start:]
+
+    # The models are nested: column by column, the longest one gives the error of all.
+    q, r, z = fit(max_lag, max_lag)
+    ssr = (z @ z - np.cumsum((q.T @ z) ** 2))[1:]
+    independent = np.cumprod(np.abs(np.diag(r)) > 1e-10 * np.abs(r).max())[1:].astype(bool)
+    usable = np.flatnonzero(independent & (ssr > 1e-12 * (z @ z)))
+    if len(usable) == 0:
         return None
-    lag = best[1]
-    x, z = design(lag, lag)
-    beta, *_ = np.linalg.lstsq(x, z, rcond=None)
-    resid = z - x @ beta
-    dof = len(z) - x.shape[1]
-    if dof <= 0:
+    lag = int(usable[np.argmin(len(z) * np.log(ssr[usable] / len(z)) + 2 * (usable + 2))])
+    q, r, z = fit(lag, lag)
+    dof = len(z) - r.shape[1]
+    if dof <= 0 or np.abs(np.diag(r)).min() <= 1e-10 * np.abs(r).max():
         return None
-    sigma2 = float(resid @ resid) / dof
-    try:
-        cov = sigma2 * np.linalg.inv(x.T @ x)
-    except np.linalg.LinAlgError:
-        return None
-    se = math.sqrt(cov[1, 1]) if cov[1, 1] > 0 else float("nan")
-    if not se or math.isnan(se):
-        return None
-    return beta[1] / se, lag, len(z)
+    inverse = np.linalg.inv(r)
+    beta = inverse @ (q.T @ z)
+    resid = z - q @ (q.T @ z)
+    error = math.sqrt(resid @ resid / dof * (inverse[1] @ inverse[1]))
+    return (beta[1] / error, lag, len(z)) if error > 0 else None
 
 
 def stationarity_test(series: DataFrame, key: str = "business_id",
