@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ DEFAULT_SAMPLE = 29158
 DEFAULT_TEST_FRACTION = 0.01
 DEFAULT_K = 40
 DEFAULT_PATTERN = "restaurant"
+PAIRS_AT_ONCE = 20_000_000  # users compared with each other before results are stored
 
 
 @dataclass(frozen=True)
@@ -369,9 +371,29 @@ def prediction_diagnostics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_diagnostics(user_knn(split), training(split), n=10)
 
 
+def recommend_everyone(train: DataFrame, users: DataFrame, n: int = 10, k: int = DEFAULT_K,
+                       pairs_at_once: int = PAIRS_AT_ONCE) -> DataFrame:
+    """``recommend_top_n`` for any number of users, in groups.
+
+    Users are compared with everyone who rated an item of theirs, and those of a
+    popular item with all its raters. Groups are as many as keep each within
+    about ``pairs_at_once`` such comparisons; each is stored before the next starts.
+    """
+    train = cut_lineage(train)
+    raters = train.groupBy("item_code").agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    pairs = (train.join(_requested(train, users), "user_code", "left_semi").join(raters, "item_code")
+             .agg(F.sum("_n")).first()[0] or 0.0)
+    groups = int(pairs // pairs_at_once) + 1
+    users = cut_lineage(_requested(train, users).withColumn("_group", F.pmod(F.xxhash64("user_code"), F.lit(groups))))
+    found = [cut_lineage(recommend_top_n(train, users.where(F.col("_group") == g), n, k)) for g in range(groups)]
+    return reduce(DataFrame.unionByName, found)
+
+
 def recommend_top_n_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations for every user with a rating, and for one that training never saw."""
     split = job_split(spark, data_dir)
-    return recommend_top_n(training(split), job_users(split), n=10)
+    everyone = split.select("user_code").unionByName(job_users(split))
+    return recommend_everyone(training(split), everyone, n=10)
 
 
 # ----------------------------------------------------- reference SQL (DuckDB)

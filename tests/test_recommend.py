@@ -105,6 +105,17 @@ def test_recommend_and_unseen(spark):
         assert all(math.isclose(g[2], -w[0]) for g, w in zip(got, want))
 
 
+def test_groups_of_users_get_the_same_recommendations(spark):
+    ratings = spark.createDataFrame([(u, i, float(1 + (u * i) % 5)) for u in range(40) for i in range(12)
+                                     if (u + i * i) % 3], "user_code bigint, item_code bigint, stars double")
+    users = ratings.select("user_code")
+    rows = lambda df: sorted((r.user_code, r.rank, r.item_code, round(r.est, 9)) for r in df.collect())
+    whole = rows(R.recommend_top_n(ratings, users, n=3, k=5))
+    # Every third user has rated everything.
+    assert len(whole) == 27 * 3
+    assert whole == rows(R.recommend_everyone(ratings, users, n=3, k=5, pairs_at_once=2000))
+
+
 def test_holdout_and_diagnostics(spark):
     train, test = random_ratings(5)
     split = split_frame(spark, train, test)
