@@ -63,6 +63,17 @@ def test_factor_models_beat_mean(spark, split):
     assert model.implicit.count() > 0
 
 
+def test_implicit_steps_do_not_depend_on_blocks(spark, split, monkeypatch):
+    train = R.training(split)
+    base = FZ.fit_biased(train, factors=4, rounds=2)
+    whole = FZ.fit_implicit(train, base, rounds=2)
+    monkeypatch.setattr(FZ, "RATINGS_IN_BLOCK", 200)
+    parts = FZ.fit_implicit(train, base, rounds=2)
+    for a, b, key in ((whole.users, parts.users, "user_code"), (whole.items, parts.items, "item_code")):
+        a, b = ({r[key]: (r.bias, *r.factors) for r in df.collect()} for df in (a, b))
+        assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
+
+
 def test_unknown_sides_drop_terms(spark, split):
     _, model = FZ.biased_factorization(split, factors=4, rounds=3)
     pairs = spark.createDataFrame([(10_000, 10_000, 3.0)], "user_code bigint, item_code bigint, stars double")
