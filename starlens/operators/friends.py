@@ -1,6 +1,6 @@
-"""What friends like and whether they rate alike.
+"""What friends like, whether they rate alike, and what their ratings foretell.
 
-Both reports start from one rating per user and business (see
+All reports start from one rating per user and business (see
 ``social.user_ratings``) and the directed friendship edges. Neither lists the
 pairs of people who rated a busy business: totals over all pairs follow from
 how often each star value occurs there, and only friends are joined pair by
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlens.operators.prep import open_businesses
-from starlens.operators.social import friend_edges, user_ratings
+from starlens.operators.social import friend_edges, tie_weight_coreview, user_ratings
+from starlens.session import cut_lineage, output_dir
 from starlens.sources.tables import load_tables
 
 LIKED_STARS = 4
@@ -102,8 +103,42 @@ def friend_agreement(users: DataFrame, reviews: DataFrame) -> DataFrame:
                        F.when(F.col("n") > 0, F.col("gap") / F.col("n")).alias("mean_gap"))
 
 
+def friend_predictions(users: DataFrame, reviews: DataFrame) -> DataFrame:
+    """(user_id, business_id, stars, friends, est): each rating of a user beside
+    the mean rating of those friends who rated the business too, friends with
+    stronger ties to the user counting more."""
+    reviews = _known_stars(reviews)
+    # The friend is the source of a tie: its standing decides how much it counts.
+    listed = friend_edges(users).where(F.col("src") != F.col("dst")).select(
+        F.col("dst").alias("src"), F.col("src").alias("dst")).distinct()
+    ties = tie_weight_coreview(users, reviews, listed)
+    ratings = cut_lineage(user_ratings(reviews))
+    theirs = ratings.select(F.col("user_id").alias("src"), "business_id", F.col("stars").alias("_r"))
+    heard = (ties.join(theirs, "src").groupBy(F.col("dst").alias("user_id"), "business_id")
+             .agg(F.count(F.lit(1)).alias("friends"), F.avg("_r").alias("mean"),
+                  (F.sum(F.col("_r") * F.col("weight")) / F.sum("weight")).alias("est")))
+    return ratings.join(heard, ["user_id", "business_id"])
+
+
+def prediction_errors(predictions: DataFrame) -> DataFrame:
+    """(estimate, rmse) of the weighted and of the plain mean of friends."""
+    rmse = lambda c: F.sqrt(F.avg(F.pow(F.col("stars") - F.col(c), 2)))
+    both = predictions.agg(rmse("est").alias("weighted"), rmse("mean").alias("unweighted"))
+    return both.unpivot([], ["weighted", "unweighted"], "estimate", "rmse")
+
+
 # ---------------------------------------------------------------- jobs
 
+def friend_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the predictions and their errors, and returns the predictions."""
+    t = load_tables(spark, data_dir)
+    out = output_dir(spark, "friend-predictions")
+    friend_predictions(t.users, t.reviews).write.mode("errorifexists").parquet(f"{out}/predictions")
+    stored = spark.read.parquet(f"{out}/predictions")
+    prediction_errors(stored).write.mode("errorifexists").parquet(f"{out}/errors")
+    return stored.select("user_id", "business_id", "stars", "friends", "est")
+
+
 def friend_favourites_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return friend_favourites(t.businesses, t.users, t.reviews, n=10)
@@ -151,3 +186,19 @@ SELECT relation, count(ra) AS co_ratings, avg((ra = rb)::INT) AS same_share,
 FROM (VALUES ('friends', true), ('others', false)) r(relation, flag)
 LEFT JOIN co ON co.friends = flag GROUP BY relation
 """
+
+FRIEND_PREDICTIONS_SQL = f"""
+WITH {_FRIENDS_SQL},
+who AS (SELECT DISTINCT ON (user_id) * FROM users
+        ORDER BY user_id, review_count DESC, fans DESC, friends ASC, name ASC),
+tie AS (SELECT e.src AS user_id, e.dst AS friend,
+               least(len(string_split(coalesce(w.elite, ''), ',')), 5) + coalesce(w.fans, 0) / 100.0
+               + (list_contains(string_split(w.friends, ', '), e.src))::INT
+               + (SELECT count(*) FROM rating a JOIN rating b USING (business_id)
+                  WHERE a.user_id = e.src AND b.user_id = e.dst) AS weight
+        FROM edges e JOIN who w ON w.user_id = e.dst)
+SELECT r.user_id, r.business_id, any_value(r.stars) AS stars, count(*) AS friends,
+       sum(f.stars * weight) / sum(weight) AS est
+FROM rating r JOIN tie USING (user_id) JOIN rating f ON f.user_id = tie.friend AND f.business_id = r.business_id
+GROUP BY r.user_id, r.business_id
+"""

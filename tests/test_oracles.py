@@ -9,7 +9,7 @@ import os
 import pytest
 
 from compare import assert_same
-from starlens.operators import explore, friends, profile, social, text, timeseries
+from starlens.operators import explore, friends, nearby, opinions, profile, social, text, timeseries
 from starlens.plans import city, reviews
 
 CASES = [
@@ -33,7 +33,8 @@ CASES = [
                           "tie_weight", "tie_weight_coreview", "tie_weight_affinity")] + [
     (text, "top_words"), (text, "category_term_weights")] + [
     (city, n) for n in ("city_drilldown", "load_city_reviews", "latest_user_profiles")] + [
-    (friends, "friend_favourites"), (friends, "friend_agreement"), (reviews, "curated_reviews")]
+    (friends, "friend_favourites"), (friends, "friend_agreement"), (friends, "friend_predictions"),
+    (nearby, "nearby_competitors"), (opinions, "sentiment_shifts"), (opinions, "praise_and_complaints"), (reviews, "curated_reviews")]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
