@@ -10,7 +10,7 @@ import pytest
 
 from compare import assert_same
 from starlens.operators import explore, friends, nearby, opinions, profile, social, text, timeseries
-from starlens.plans import city, reviews
+from starlens.plans import audit, city, reviews
 
 CASES = [
     (explore, "city_star_variance"), (explore, "top_variance_cities"),
@@ -34,7 +34,8 @@ CASES = [
     (text, "top_words"), (text, "category_term_weights")] + [
     (city, n) for n in ("city_drilldown", "load_city_reviews", "latest_user_profiles")] + [
     (friends, "friend_favourites"), (friends, "friend_agreement"), (friends, "friend_predictions"),
-    (nearby, "nearby_competitors"), (opinions, "sentiment_shifts"), (opinions, "praise_and_complaints"), (reviews, "curated_reviews")]
+    (nearby, "nearby_competitors"), (opinions, "sentiment_shifts"), (opinions, "praise_and_complaints"), (reviews, "curated_reviews"),
+    (audit, "dataset_audit")]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
