@@ -4,8 +4,9 @@ Each source gets a target number of words. Its documents share one expected
 number of copies; these are summed up in a fixed order of the documents, one
 random offset is added per source, and a document is emitted once for every
 whole number that the running sum crosses. As the order follows the documents'
-sizes, the words taken stay close to the target; of several random offsets,
-each source uses the one that brings it closest.
+sizes, the words taken miss the target by less than the longest document. What
+the long documents miss is then left to the others, whose expected number of
+copies moves a little.
 """
 
 from __future__ import annotations
@@ -29,8 +30,13 @@ UNITS = 1 << 24
 # Documents of one source and size are ranked in this many pieces.
 PIECES = 16
 
-# Random offsets tried for each source.
-OFFSETS = 64
+# Shares of a source's target from which on a document counts as long; the last
+# one leaves no document long.
+LONG = (0.002, 0.005, 0.01, 0.02, 0.04, 0.08, 0.16, 1e9)
+# How far the expected copies of the other documents may move for that.
+MOST_OFF = 0.5
+
+SOURCE = ["no_source", "source_name"]
 
 
 def word_count(text: Column) -> Column:
@@ -69,32 +75,54 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
                          .alias("target"))
 
 
-def _crossed(first: str, last: str) -> Column:
+def _crossed(first: str, last: str, step: str) -> Column:
     """Whole numbers that the running sum crosses from document ``first`` up
     to, but not including, document ``last`` of a source."""
-    return F.expr(f"(({last}) * step + offset) div {UNITS} - (({first}) * step + offset) div {UNITS}")
+    return F.expr(f"(({last}) * {step} + offset) div {UNITS} - (({first}) * {step} + offset) div {UNITS}")
+
+
+def _units(copies: Column) -> Column:
+    return F.round(copies * UNITS).cast("long")
+
+
+def _short_steps(blocks: DataFrame, most_copies: int) -> DataFrame:
+    """(source, long, short_step): documents above ``long`` words keep the
+    source's common step; the others take ``short_step``, which makes up for
+    what the long ones miss of the target.
+
+    ``long`` is the least of :data:`LONG` times the target for which that step
+    stays close to the common one; at the last of them no document is long.
+    """
+    above = F.col("size") > F.col("long")
+    taken = F.col("size") * _crossed("start", "start + n", "step")
+    shares = (blocks.withColumn("long", F.explode(F.array(*[F.col("target") * x for x in LONG])))
+              .groupBy(*SOURCE, "long", "step", "target")
+              .agg(F.coalesce(F.bool_or(above), F.lit(False)).alias("any_long"),
+                   F.sum(F.when(above, taken).otherwise(0)).alias("fixed"),
+                   F.sum(F.when(above, 0).otherwise(F.col("size") * F.col("n"))).alias("rest"))
+              .withColumn("short_step", F.when(~F.col("any_long"), F.col("step")).when(
+                  F.col("rest") > 0, _units((F.col("target") - F.col("fixed")) / F.col("rest")))))
+    close = (F.abs(F.col("short_step") - F.col("step")) <= MOST_OFF * UNITS) \
+        & F.col("short_step").between(0, most_copies * UNITS)
+    return (shares.where(~F.col("any_long") | close).groupBy(*SOURCE)
+            .agg(F.min(F.struct("long", "short_step")).alias("_b")).select(*SOURCE, "_b.*"))
 
 
 def _blocks(counts: DataFrame, weights: Sequence[float], most_copies: int, seed: int) -> DataFrame:
     """``counts`` (source, size, piece, n) with the position ``start`` of each
-    block in its source, and the source's size, target, step and offset."""
-    source = ["no_source", "source_name"]
+    block in its source, the source's size, target and offset, and the step
+    that the block's documents take."""
     targets = source_targets(
-        counts.groupBy(*source).agg(F.sum(F.col("size") * F.col("n")).alias("source_size")),
+        counts.groupBy(*SOURCE).agg(F.sum(F.col("size") * F.col("n")).alias("source_size")),
         weights, most_copies)
-    step = F.when(F.col("source_size") > 0,
-                  F.round(F.col("target") / F.col("source_size") * UNITS).cast("long")).otherwise(0)
-    earlier = (Window.partitionBy(*source).orderBy("size", "piece")
+    common = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    earlier = (Window.partitionBy(*SOURCE).orderBy("size", "piece")
                .rowsBetween(Window.unboundedPreceding, -1))
     blocks = (counts.withColumn("start", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-              .join(targets.withColumn("step", step), source))
-    tried = (blocks.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(OFFSETS))))
-             .withColumn("offset", F.pmod(F.xxhash64(F.lit(seed + 2), "trial", *source), F.lit(UNITS)))
-             .groupBy(*source, "trial", "offset", "target")
-             .agg(F.sum(F.col("size") * _crossed("start", "start + n")).alias("taken")))
-    nearest = tried.groupBy(*source).agg(
-        F.min_by("offset", F.struct(F.abs(F.col("taken") - F.col("target")), "trial")).alias("offset"))
-    return blocks.join(nearest, source)
+              .join(targets, SOURCE).withColumn("step", _units(common))
+              .withColumn("offset", F.pmod(F.xxhash64(F.lit(seed + 2), *SOURCE), F.lit(UNITS))))
+    return blocks.join(_short_steps(blocks, most_copies), SOURCE).withColumn(
+        "step", F.when(F.col("size") > F.col("long"), F.col("step")).otherwise(F.col("short_step")))
 
 
 def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
@@ -113,13 +141,13 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
         source.isNull().alias("no_source"), F.coalesce(source, F.lit("")).alias("source_name"),
         F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(PIECES)).alias("piece"),
         F.xxhash64(F.lit(seed + 1), "doc_id").alias("shuffled"))
-    keys = ["no_source", "source_name", "size", "piece"]
+    keys = [*SOURCE, "size", "piece"]
     counts = cut_lineage(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
     within = F.row_number().over(Window.partitionBy(*keys).orderBy("shuffled"))
     ranked = (rows.join(_blocks(counts, weights, most_copies, seed), keys)
               .withColumn("rank", F.col("start") + within - 1))
     return ranked.select("row", "size", "source_size", "target",
-                         _crossed("rank", "rank + 1").alias("copies"))
+                         _crossed("rank", "rank + 1", "step").alias("copies"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,

@@ -3,7 +3,8 @@
 Each rule rejects documents whose value of one measure lies above a cutoff.
 For every language and rule, documents labelled as good are the holdout: going
 from lax to strict, a cutoff is accepted as long as the exact binomial test
-shows that it rejects at most ``MAX_REJECTED`` of the good documents. The
+shows that it rejects at most the rule's equal part of ``MAX_REJECTED`` of the
+good documents, so that all rules together stay within that limit. The
 tests of all rules and languages share the error probability equally
 (Bonferroni), and stopping at the first cutoff that fails keeps the tests
 along one rule at the same level. Where labels are too few to prove anything,
@@ -32,7 +33,8 @@ SPACE = " \t\n\x0b\x0c\r"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-MAX_REJECTED = 0.01
+# The share of a language's good documents that all rules together may reject.
+MAX_REJECTED = 0.02
 ERROR = 0.05
 
 # Rules in the order of a cutoff list; a higher value is worse.
@@ -111,14 +113,15 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 def choose_cutoffs(counts: pd.DataFrame, max_rejected: float = MAX_REJECTED,
                    error: float = ERROR) -> dict[tuple[str | None, str], int]:
     """{(stratum, rule): number of accepted cutoffs} from the good documents'
-    counts by (stratum, rule, passed)."""
+    counts by (stratum, rule, passed). All rules of a stratum together reject at
+    most ``max_rejected`` of them, but for the chance ``error``."""
     chosen = {}
     tests = counts.groupby(["stratum", "rule"], dropna=False)
     for (stratum, rule), own in tests:
         n, accepted = int(own["n"].sum()), 0
         for at in range(1, len(CUTOFFS) + 1):
             rejected = int(own.loc[own["passed"] < at, "n"].sum())
-            if binomial_tail(rejected, n, max_rejected) > error / tests.ngroups:
+            if binomial_tail(rejected, n, max_rejected / len(RULES)) > error / tests.ngroups:
                 break
             accepted = at
         chosen[None if pd.isna(stratum) else stratum, rule] = accepted

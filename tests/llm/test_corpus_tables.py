@@ -66,6 +66,17 @@ def test_mix_takes_whole_documents_near_the_target(spark):
     assert mixing.plan_mix(docs.limit(0)).count() == 0
 
 
+def test_sources_with_a_very_long_document_meet_their_targets(spark):
+    rng = random.Random(9)
+    rows = [(100 * k + i, "w " * (rng.randint(5, 200) if i else 4000), "en", source, 0, 0)
+            for k, source in enumerate("abcdef") for i in range(100)]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, DOCS)).toPandas()
+    assert plan["copies"].between(0, 3).all()
+    plan["source"] = [r["source"] for r in plan["row"]]
+    for _, own in plan.groupby("source"):
+        assert (own["copies"] * own["size"]).sum() == pytest.approx(own["target"].iloc[0], rel=0.02)
+
+
 def test_appended_shard_takes_rows_only_into_itself(spark):
     docs = made_up_docs(spark, 3000)
     got = sharding.assign_shards(docs, 7).toPandas()

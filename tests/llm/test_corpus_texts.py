@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,21 +128,32 @@ def test_quality_counts_and_cutoffs():
     assert quality_rules.binomial_tail(90, 100, 0.5) == pytest.approx(1.0)
 
 
+def test_all_rules_together_keep_the_limit():
+    # Good documents that each rule alone would reject at 0.9%, none twice.
+    n = 20_000
+    rows = [("en", rule, passed, count) for rule in quality_rules.RULES
+            for passed, count in ((3, int(0.009 * n)), (13, n - int(0.009 * n)))]
+    counts = pd.DataFrame(rows, columns=["stratum", "rule", "passed", "n"])
+    chosen = quality_rules.choose_cutoffs(counts, max_rejected=0.02)
+    assert set(chosen.values()) == {3}
+    assert set(quality_rules.choose_cutoffs(counts, max_rejected=0.06).values()) == {13}
+
+
 def test_bad_documents_go_and_good_ones_stay(spark, tmp_path):
     good = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
-    rows = [(i, good(i), "en", "s", 0, 0) for i in range(700)]
-    rows += [(1000 + i, " ".join(f"w{i}x{k}##" for k in range(60)), "en", "s", 0, 0) for i in range(5)]
-    rows += [(2000, None, None, None, None, None), (2001, "short", "en", "s", 5, 0)]
+    rows = [(i, good(i), "en", "s", 0, 0) for i in range(2000)]
+    rows += [(3000 + i, " ".join(f"w{i}x{k}##" for k in range(60)), "en", "s", 0, 0) for i in range(5)]
+    rows += [(4000, None, None, None, None, None), (4001, "short", "en", "s", 5, 0)]
     df = spark.createDataFrame(rows, DOCS)
-    spark.createDataFrame([(i, 1, 0) for i in range(700)], "doc_id long, quality int, toxic int") \
+    spark.createDataFrame([(i, 1, 0) for i in range(2000)], "doc_id long, quality int, toxic int") \
         .write.parquet(str(tmp_path / "labels.parquet"))
     kept = quality_rules.drop_low_quality(spark, df, str(tmp_path))
     assert kept.schema == df.schema
-    assert sorted(r.doc_id for r in kept.collect()) == list(range(700))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(2000))
     labels = spark.read.parquet(str(tmp_path / "labels.parquet"))
     judged = quality_rules.judge_documents(df, labels)
-    assert judged.where("kept").count() == 700 and judged.where("base_failed").count() == 2
-    assert quality_rules.judge_documents(df, labels.limit(0)).where("kept").count() == 705
+    assert judged.where("kept").count() == 2000 and judged.where("base_failed").count() == 2
+    assert quality_rules.judge_documents(df, labels.limit(0)).where("kept").count() == 2005
 
 
 def test_turns_survive_formatting():
