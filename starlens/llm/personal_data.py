@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.session import cut_lineage
 from starlens.sources.tables import table_path
 
 # Written forms, in order of rank. Possessive repeats and look-behinds only
@@ -77,28 +78,34 @@ def identifiers(text: str) -> Column:
     return F.expr(f"array_sort(concat({', '.join(kinds)}))")
 
 
-def revealing_terms(marked: DataFrame) -> DataFrame:
+def revealing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
     """(value, term): words that give protected values away.
 
-    ``marked`` has doc_id, text and the identifiers ``base`` of every
-    document. Words inside identifiers do not count.
+    ``texts`` has the text of every document, ``found`` the doc_id, text and
+    identifiers ``base`` of those that hold any. Words inside identifiers do
+    not count.
     """
+    words = lambda c: F.array_distinct(F.regexp_extract_all(F.lower(c), F.lit(_WORD), F.lit(0)))
     outside = mask("text", "transform(base, b -> named_struct('start', b.start, 'end', b.end, 'label', ' '))")
-    words = F.array_distinct(F.regexp_extract_all(F.lower("outside"), F.lit(_WORD), F.lit(0)))
-    texts = marked.withColumn("outside", F.when(F.size("base") > 0, outside).otherwise(F.col("text")))
-    held = marked.where("size(base) > 0").select("doc_id", F.explode(F.expr(
-        "array_distinct(transform(base, b -> lower(b.value)))")).alias("value"))
+    found = cut_lineage(found.withColumn("outside", outside).select(
+        "doc_id", words("text").alias("words"), words("outside").alias("outside"),
+        F.expr("array_distinct(transform(base, b -> lower(b.value)))").alias("values")))
+    held = found.select("doc_id", F.explode("values").alias("value"))
     often = (held.groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
              .where(F.col("n_value") >= MIN_DOCUMENTS))
     values = held.join(often, "value").groupBy("doc_id").agg(F.collect_set("value").alias("values"))
-    together = (texts.where("size(base) > 0").select("doc_id", "outside").join(values, "doc_id")
-                .select("values", F.explode(words).alias("term"))
+    together = (found.select("doc_id", "outside").join(values, "doc_id")
+                .select("values", F.explode("outside").alias("term"))
                 .select("term", F.explode("values").alias("value"))
                 .groupBy("value", "term").agg(F.count(F.lit(1)).alias("n_both"))
                 .where(F.col("n_both") >= MIN_DOCUMENTS))
-    counts = (texts.select(F.explode(words).alias("term"))
-              .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    total = marked.agg(F.count(F.lit(1)).alias("n_docs"))
+    # Words are counted in all texts as they stand, then put right for those inside identifiers.
+    counted = lambda rows, column, n: rows.select(F.explode(column).alias("term"), F.lit(n).alias("n"))
+    counts = (counted(texts, words("text"), 1)
+              .unionByName(counted(found, F.array_except("words", "outside"), -1))
+              .unionByName(counted(found, F.array_except("outside", "words"), 1))
+              .groupBy("term").agg(F.sum("n").alias("n_term")))
+    total = texts.agg(F.count(F.lit(1)).alias("n_docs"))
     # log2(p(t,v) / (p(t) p(v))) against log2(1 / p(v)); times the documents
     # shared it must also exceed what chance gives among so many words.
     return (together.join(often, "value").join(counts, "term").join(F.broadcast(total))
@@ -118,10 +125,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     marked = rows.withColumn("base", identifiers("text"))
-    found = marked.where("size(base) > 0")
+    found = cut_lineage(marked.where("size(base) > 0").select("doc_id", "text", "base"))
     hidden = (found.select("doc_id", F.explode(F.expr("array_distinct(transform(base, b -> lower(b.value)))"))
                            .alias("value"))
-              .join(revealing_terms(marked), "value").groupBy("doc_id")
+              .join(revealing_terms(rows, found), "value").groupBy("doc_id")
               .agg(F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}_])(?:"),
                             F.array_join(F.array_sort(F.collect_set("term")), "|"),
                             F.lit(r")(?![\p{L}\p{N}_])")).alias("pattern")))
