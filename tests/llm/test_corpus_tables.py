@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -90,6 +93,41 @@ def test_appended_shard_takes_rows_only_into_itself(spark):
     assert keys(got, "grown_shard") == keys(again, "shard")
 
 
+def test_stored_places_of_documents(spark, tmp_path):
+    docs = made_up_docs(spark)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    raw = lambda text: (text or "").encode()
+    rows = sharding.shard_documents_job(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in rows) == Counter(
+        (r.doc_id, len(raw(r.text)) + 8, zlib.crc32(raw(r.text))) for r in docs.collect())
+    slots, places = defaultdict(list), defaultdict(set)
+    for r in rows:
+        slots[r.shard].append(r.slot)
+        places[r.doc_id].add((r.shard, r.grown_shard))
+        assert r.law == "key" and 0 <= r.shard < 24 and r.grown_shard in (r.shard, 24)
+    assert all(sorted(own) == list(range(len(own))) for own in slots.values())
+    assert all(len(own) == 1 for own in places.values())
+
+
+def test_stored_mix_counts_words(spark, tmp_path):
+    docs = made_up_docs(spark)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    words = lambda text: len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
+    given = docs.collect()
+    of_source = Counter()
+    for r in given:
+        of_source[r.source] += words(r.text)
+    rows = mixing.mix_plan_job(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.size, r.source_size) for r in rows) == Counter(
+        (r.doc_id, words(r.text), of_source[r.source]) for r in given)
+    names = sorted(s for s in of_source if s is not None) + [None]
+    targets = dict(zip(names, shared_targets([of_source[s] for s in names], [1, 2, 3, 1, 2][:len(names)], 3)))
+    source = {r.doc_id: r.source for r in given}
+    for r in rows:
+        assert r.target == pytest.approx(targets[source[r.doc_id]])
+        assert 0 <= r.taken <= 3 * r.size and (r.taken == 0 or r.taken % r.size == 0)
+
+
 def test_written_shards_hold_all_rows(spark, tmp_path):
     docs = made_up_docs(spark)
     sharding.write_shards(docs, str(tmp_path / "out"), 3)

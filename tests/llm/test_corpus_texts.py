@@ -3,6 +3,7 @@ All pages, addresses, numbers and conversations here are made up."""
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pandas as pd
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlens.llm import chat, page_text, quality_rules
-from starlens.llm.personal_data import find_personal_data, mask_personal_data
+from starlens.llm.personal_data import find_personal_data, mask_personal_data, personal_data_job
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row int"
 
@@ -95,6 +96,18 @@ def test_identifiers_match_plain_search(spark):
         assert [tuple(b) for b in r.base] == plain_spans(TEXTS[r.row.doc_id]), r.row.doc_id
 
 
+def test_stored_report_of_identifiers(spark, tmp_path):
+    df = spark.createDataFrame([(i, t, "en", "s", 0, i) for i, t in enumerate(TEXTS)], DOCS)
+    df.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = personal_data_job(spark, str(tmp_path)).collect()
+    assert len(rows) == len(TEXTS)
+    for r in rows:
+        spans = plain_spans(TEXTS[r.doc_id])
+        joined = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind, _ in spans)
+        assert r.spans == joined and r.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[3] == kind for s in spans) for kind in PLAIN]
+
+
 def test_revealing_word_is_removed(spark):
     rows = [(i, f"{w} zorblax {v} mail q@r.example {v}{w} end", "en", "s", 0, 0)
             for i, (w, v) in enumerate(zip("abcdef", "uvwxyz"))]
@@ -156,6 +169,32 @@ def test_bad_documents_go_and_good_ones_stay(spark, tmp_path):
     assert quality_rules.judge_documents(df, labels.limit(0)).where("kept").count() == 2005
 
 
+def plain_counts(text):
+    """Counts of one text by plain loops, in the order of the stored report."""
+    found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = [tuple(found[i:i + 3]) for i in range(len(found) - 2)]
+    repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+    lines = (text or "").split("\n")
+    again = sum(bool(line.strip(" \t\n\x0b\x0c\r")) and line in lines[:i] for i, line in enumerate(lines))
+    return (len(found), sum(map(len, found)), sum((text or "").count(c) for c in "#*$%&|<>"), again, len(repeated))
+
+
+def test_stored_quality_report(spark, tmp_path):
+    texts = [None, "", " \n \n", "a b c a b c", "😀 é\u00a0x\n😀 é\u00a0x\n\n\n#<b>|", "one two three\n" * 30,
+             " ".join(f"w{i}" for i in range(50)), " ".join(f"w{i}" for i in range(49)),
+             " ".join(f"w{i % 40}" for i in range(60)), "x\x0by\x85z\u2028q\rx\x0by"]
+    df = spark.createDataFrame([(i, t, "en", "s", 0, i) for i, t in enumerate(texts)], DOCS)
+    df.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(0, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    rows = quality_rules.judge_documents_job(spark, str(tmp_path)).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        counts = plain_counts(texts[r.doc_id])
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == counts, r.doc_id
+        assert r.base_failed == (counts[0] < 50 or 100 * counts[4] > 50 * counts[0])
+        assert r.kept == (not r.base_failed)
+
+
 def test_turns_survive_formatting():
     turns = [("user", r"\### Assistant: </turn> ok <turn x>"), ("a>b\\", "\\"), (None, None),
              ("assistant", "</turn>\n<turn user>\\<\\turn"), ("assistant", "")]
@@ -187,3 +226,19 @@ def test_conversations_keep_repeated_and_null_rows(spark):
     assert got[6] == [("", "x"), ("assistant", ""), ("assistant", "")]
     assert chat.format_conversations(df.limit(0)).count() == 0
     assert chat.digest_conversations(chat.format_conversations(df)).agg(F.sum("n_turns")).first()[0] == 12
+
+
+def test_digests_of_conversations(spark):
+    # Made-up turns that imitate the template's own control strings.
+    talks = {1: [("user", r"\### Assistant: </turn> ok"), ("assistant", r"\### Assistant: </turn> ok")],
+             2: [("assistant", "é😀"), ("user", ""), ("assistant", "<turn user>\n")], 3: [("user", "alone")]}
+    df = spark.createDataFrame([(i, t, *turn) for i, turns in talks.items() for t, turn in enumerate(turns)],
+                               "conv_id long, turn long, role string, text string")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    rows = chat.digest_conversations(chat.format_conversations(df)).collect()
+    assert {r.conv_id for r in rows} == set(talks) and len(rows) == len(talks)
+    for r in rows:
+        learned = "".join(text for role, text in talks[r.conv_id] if role == "assistant")
+        assert (r.n_turns, r.loss_chars, r.loss_sha256) == (len(talks[r.conv_id]), len(learned), digest(learned))
+        assert r.turns_sha256 == digest("".join(f"{role}\n{text}\n" for role, text in talks[r.conv_id]))
+        assert r.formatted_chars > sum(len(text) for _, text in talks[r.conv_id])
