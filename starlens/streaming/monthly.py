@@ -21,6 +21,10 @@ from starlens.sources.tables import REVIEW_SCHEMA, table_path
 
 BATCH = "batch_id"
 
+# State grows with the reviews seen, so it is kept on disk, not in memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def review_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Reviews read as a stream of Parquet files with the declared schema.
@@ -63,7 +67,14 @@ def start_monthly_counts(reviews: DataFrame, out_dir: str, available_now: bool =
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    # A query keeps the settings of its start; other streams keep their own.
+    settings = reviews.sparkSession.conf
+    before = settings.get(STATE_STORE)
+    settings.set(STATE_STORE, ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        settings.set(STATE_STORE, before)
 
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
