@@ -37,6 +37,9 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # texts of at most this many characters.
 MOST_FAST = 500_000
 
+# Pieces of one length are numbered in blocks of about so many rows.
+BLOCK_ROWS = 1_000_000
+
 # The split of a text into pre-tokens that belongs to the vocabulary.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
@@ -174,7 +177,8 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
     stored = cut_lineage(pieces)
     histogram = {r.length: r.n for r in stored.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     plan = stored.sparkSession.sparkContext.broadcast(plan_sequences(histogram, capacity))
-    ranked = group_ranks(stored.withColumn("_block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(64))),
+    blocks = max(64, max(histogram.values(), default=0) // BLOCK_ROWS)
+    ranked = group_ranks(stored.withColumn("_block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks))),
                          ["length"], ["_block"], ["doc_id", "piece"])
     fields = ["doc_id", "piece", "start", "length", "ids_crc32"]
     return map_frames(ranked.select(*fields, "rank"), _place(plan),
