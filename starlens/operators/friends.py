@@ -4,7 +4,7 @@ All reports start from one rating per user and business (see
 ``social.user_ratings``) and the directed friendship edges. Neither lists the
 pairs of people who rated a busy business: totals over all pairs follow from
 how often each star value occurs there, and only friends are joined pair by
-pair.
+pair, by the ratings of the one who has fewer.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlens.operators.prep import open_businesses
-from starlens.operators.social import friend_edges, tie_weight_coreview, user_ratings
+from starlens.operators.social import friend_edges, shared_ratings, tie_weight_coreview, user_ratings
 from starlens.session import cut_lineage, output_dir
 from starlens.sources.tables import load_tables
 
@@ -72,12 +72,10 @@ def _all_agreement(ratings: DataFrame) -> DataFrame:
 
 def _friend_agreement(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row (n, same, gap) over the shared businesses of the given pairs."""
-    a = ratings.select(F.col("user_id").alias("a"), "business_id", F.col("stars").alias("ra"))
-    b = ratings.select(F.col("user_id").alias("b"), "business_id", F.col("stars").alias("rb"))
-    shared = pairs.join(a, "a").join(b, ["b", "business_id"])
+    shared = shared_ratings(pairs, ratings)
     return shared.agg(F.count(F.lit(1)).alias("n"),
-                      F.count(F.when(F.col("ra") == F.col("rb"), 1)).alias("same"),
-                      F.coalesce(F.sum(F.abs(F.col("ra") - F.col("rb"))), F.lit(0.0)).alias("gap"))
+                      F.count(F.when(F.col("a") == F.col("b"), 1)).alias("same"),
+                      F.coalesce(F.sum(F.abs(F.col("a") - F.col("b"))), F.lit(0.0)).alias("gap"))
 
 
 def friend_agreement(users: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -90,8 +88,8 @@ def friend_agreement(users: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     ratings = user_ratings(_known_stars(reviews))
     edges = friend_edges(users).where(F.col("src") != F.col("dst"))
-    pairs = edges.select(F.least("src", "dst").alias("a"),
-                         F.greatest("src", "dst").alias("b")).distinct()
+    pairs = edges.select(F.least("src", "dst").alias("src"),
+                         F.greatest("src", "dst").alias("dst")).distinct()
     friends = _friend_agreement(pairs, ratings)
     less = friends.select(*[(-F.col(c)).alias(c) for c in friends.columns])
     parts = (friends.withColumn("relation", F.lit("friends"))

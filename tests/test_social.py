@@ -58,6 +58,22 @@ def test_pair_features_example(spark, small):
             ab.rating_gap) == (1, 1, 2, 1, 0.5)
 
 
+def test_shared_ratings_start_from_the_user_with_fewer(spark):
+    """A busy user with many friends (made up) is never the one spelled out."""
+    rng = random.Random(5)
+    stars = {("busy", f"b{i}"): float(rng.randint(1, 5)) for i in range(60)}
+    stars |= {(f"u{k}", f"b{rng.randrange(80)}"): float(rng.randint(1, 5)) for k in range(20) for _ in range(4)}
+    ratings = spark.createDataFrame([(*k, v) for k, v in stars.items()], "user_id string, business_id string, stars double")
+    links = [("busy", f"u{k}") for k in range(10)] + [(f"u{k}", "busy") for k in range(5, 21)] + [("u1", "u2")]
+    pairs = spark.createDataFrame(links, "src string, dst string")
+    got = sorted(tuple(r) for r in social.shared_ratings(pairs, ratings).collect())
+    assert got == sorted((s, d, b, a, stars[d, b]) for s, d in links for (u, b), a in stars.items()
+                         if u == s and (d, b) in stars)
+    sizes = ratings.groupBy("user_id").agg(F.count("*").alias("size"))
+    spelled_out = {r._less for r in social._lesser_first(pairs, sizes).collect()}
+    assert spelled_out and "busy" not in spelled_out
+
+
 def test_scores_and_tie_weights(spark, small):
     users, reviews = small
     s = {r.user_id: r for r in social.user_social_scores(users).collect()}
