@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starlens.operators.prep import open_businesses
 from starlens.operators.social import friend_edges, shared_ratings, tie_weight_coreview, user_ratings
-from starlens.session import cut_lineage, output_dir
+from starlens.session import output_dir
 from starlens.sources.tables import load_tables
 
 LIKED_STARS = 4
@@ -110,12 +110,10 @@ def friend_predictions(users: DataFrame, reviews: DataFrame) -> DataFrame:
     listed = friend_edges(users).where(F.col("src") != F.col("dst")).select(
         F.col("dst").alias("src"), F.col("src").alias("dst")).distinct()
     ties = tie_weight_coreview(users, reviews, listed)
-    ratings = cut_lineage(user_ratings(reviews))
-    theirs = ratings.select(F.col("user_id").alias("src"), "business_id", F.col("stars").alias("_r"))
-    heard = (ties.join(theirs, "src").groupBy(F.col("dst").alias("user_id"), "business_id")
-             .agg(F.count(F.lit(1)).alias("friends"), F.avg("_r").alias("mean"),
-                  (F.sum(F.col("_r") * F.col("weight")) / F.sum("weight")).alias("est")))
-    return ratings.join(heard, ["user_id", "business_id"])
+    return (shared_ratings(ties, user_ratings(reviews))
+            .groupBy(F.col("dst").alias("user_id"), "business_id", F.col("b").alias("stars"))
+            .agg(F.count(F.lit(1)).alias("friends"), F.avg("a").alias("mean"),
+                 (F.sum(F.col("a") * F.col("weight")) / F.sum("weight")).alias("est")))
 
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:
