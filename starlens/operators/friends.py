@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from starlens.operators.prep import open_businesses
 from starlens.operators.social import friend_edges, shared_ratings, tie_weight_coreview, user_ratings
-from starlens.session import output_dir
+from starlens.session import cut_lineage, output_dir
 from starlens.sources.tables import load_tables
 
 LIKED_STARS = 4
+BUSY_LIKES = 500  # liked businesses beyond which a friend's list is shared, not copied per user
 
 
 def _known_stars(reviews: DataFrame) -> DataFrame:
@@ -26,28 +27,50 @@ def _known_stars(reviews: DataFrame) -> DataFrame:
 
 
 def friend_favourites(businesses: DataFrame, users: DataFrame, reviews: DataFrame,
-                      n: int = 10) -> DataFrame:
+                      n: int = 10, busy: int = BUSY_LIKES) -> DataFrame:
     """(user_id, rank, business_id, likes, reviews): for every user, the n open
     businesses that most of the user's friends rate 4 stars or more, without
     those the user has reviewed.
 
     Ties go to the business with more distinct reviews, then to the smaller id.
     Users whose friends like nothing new have no row.
+
+    Friends who like more than ``busy`` businesses are a user's circle. Users
+    with the same circle share one list of what it likes, best first. Of it a
+    user needs what other friends like too, and the first n places beyond the
+    m businesses that these friends like or the user has reviewed.
     """
     friends = friend_edges(users).where(F.col("src") != F.col("dst")).distinct()
     chosen = open_businesses(businesses).select("business_id")
-    liked = (user_ratings(_known_stars(reviews)).where(F.col("stars") >= LIKED_STARS)
-             .join(chosen, "business_id", "left_semi")
-             .select(F.col("user_id").alias("dst"), "business_id"))
-    likes = (friends.join(liked, "dst").groupBy(F.col("src").alias("user_id"), "business_id")
-             .agg(F.count(F.lit(1)).alias("likes")))
-    reviewed = reviews.select("user_id", "business_id").distinct()
+    liked = cut_lineage(user_ratings(_known_stars(reviews)).where(F.col("stars") >= LIKED_STARS)
+                        .join(chosen, "business_id", "left_semi")
+                        .select(F.col("user_id").alias("dst"), "business_id"))
+    many = liked.groupBy("dst").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > busy).select("dst")
+    pair = ["user_id", "business_id"]
+    others = cut_lineage(friends.join(many, "dst", "left_anti").join(liked, "dst")
+                         .groupBy(F.col("src").alias("user_id"), "business_id")
+                         .agg(F.count(F.lit(1)).alias("likes")))
+    reviewed = reviews.select(*pair).distinct()
     volume = reviews.groupBy("business_id").agg(F.count_distinct("review_id").alias("reviews"))
-    best = Window.partitionBy("user_id").orderBy(F.col("likes").desc(), F.col("reviews").desc(),
-                                                 F.col("business_id").asc())
-    return (likes.join(reviewed, ["user_id", "business_id"], "left_anti")
-            .join(volume, "business_id")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+
+    circles = cut_lineage(friends.join(many, "dst", "left_semi").groupBy(F.col("src").alias("user_id"))
+                          .agg(F.array_sort(F.collect_list("dst")).alias("circle")))
+    best = [F.col("likes").desc(), F.col("reviews").desc(), F.col("business_id").asc()]
+    lists = cut_lineage(
+        circles.select("circle").distinct().select("circle", F.explode("circle").alias("dst")).join(liked, "dst")
+        .groupBy("circle", "business_id").agg(F.count(F.lit(1)).alias("likes")).join(volume, "business_id")
+        .withColumn("place", F.row_number().over(Window.partitionBy("circle").orderBy(*best))))
+    known = others.select(*pair).unionByName(reviewed.join(circles, "user_id", "left_semi")).distinct()
+    reach = circles.join(known.groupBy("user_id").agg(F.count(F.lit(1)).alias("_m")), "user_id", "left")
+    first = (reach.select("user_id", "circle", F.explode(F.sequence(
+                 F.lit(1), (F.coalesce("_m", F.lit(0)) + n).cast("int"))).alias("place"))
+             .join(lists, ["circle", "place"]).join(known, pair, "left_anti").select(*pair, "likes"))
+    both = (others.join(circles, "user_id", "left")
+            .join(lists.select("circle", "business_id", F.col("likes").alias("_more")), ["circle", "business_id"], "left")
+            .select(*pair, (F.col("likes") + F.coalesce("_more", F.lit(0))).alias("likes")))
+    return (both.join(reviewed, pair, "left_anti").unionByName(first).join(volume, "business_id")
+            .withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*best)))
+            .where(F.col("rank") <= n)
             .select("user_id", "rank", "business_id", "likes", "reviews"))
 
 

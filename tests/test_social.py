@@ -10,8 +10,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starlens.operators import graph, graph_parts, social
-from starlens.sources.tables import REVIEW_SCHEMA, USER_SCHEMA
+from starlens.operators import friends, graph, graph_parts, social
+from starlens.sources.tables import REVIEW_SCHEMA, USER_SCHEMA, load_tables
 
 
 def _users(spark, rows):
@@ -237,3 +237,10 @@ def test_large_pair_numbers_stay_exact(spark):
            .agg(F.countDistinct("p"), F.min("p"), F.max("p"), F.sum(F.col("p") % 2)).first())
     assert row[0] == 100_000 and 0 <= row[1] and total * 0.99 < row[2] < total
     assert 49_000 < row[3] < 51_000
+
+
+def test_shared_lists_of_busy_friends_change_no_favourite(spark, small_dir):
+    t = load_tables(spark, small_dir)
+    plain, shared = (sorted(tuple(r) for r in friends.friend_favourites(
+        t.businesses, t.users, t.reviews, n=5, busy=busy).collect()) for busy in (10 ** 9, 8))
+    assert plain and plain == shared
