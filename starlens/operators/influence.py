@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.operators.graph import numbered_edges, numbered_users
 from starlens.operators.social import friend_edges, tie_weight_coreview
 from starlens.session import cut_lineage
 from starlens.sources.tables import load_tables
@@ -31,9 +32,11 @@ def user_influence(users: DataFrame, reviews: DataFrame) -> DataFrame:
     links = friend_edges(users).where("src <> dst").distinct()
     ties = tie_weight_coreview(users, reviews, links)
     total = ties.groupBy("src").agg(F.sum("weight").alias("_total"))
-    shares = cut_lineage(ties.join(total, "src").select("src", "dst", (F.col("weight") / F.col("_total")).alias("share")))
-    state = cut_lineage(users.select(F.col("user_id").alias("node"), F.lit(1.0).alias("x"), F.lit(1.0).alias("was"))
-                        .distinct())
+    shares = ties.join(total, "src").select("src", "dst", (F.col("weight") / F.col("_total")).alias("share"))
+    # Every round moves all ties, so they carry numbers in place of ids.
+    nodes = numbered_users(users)
+    shares = cut_lineage(numbered_edges(shares, nodes))
+    state = nodes.select("node", F.lit(1.0).alias("x"), F.lit(1.0).alias("was"))
     everyone = state.select("node", F.lit(1.0).alias("part"))
     for _ in range(MOST_JOBS):
         before = state.select("node", F.col("x").alias("was"))
@@ -48,7 +51,7 @@ def user_influence(users: DataFrame, reviews: DataFrame) -> DataFrame:
     else:
         raise RuntimeError("influences did not settle")
     whole = state.agg(F.sum("x")).first()[0] or 1.0
-    return state.select(F.col("node").alias("user_id"), (F.col("x") / whole).alias("influence"))
+    return state.join(nodes, "node").select("user_id", (F.col("x") / whole).alias("influence"))
 
 
 def user_influence_job(spark: SparkSession, data_dir: str) -> DataFrame:
