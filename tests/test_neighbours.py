@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
 from starlens.operators import neighbours as N
@@ -26,6 +28,15 @@ def test_raters_of_an_item_in_several_blocks(spark):
             want = [n for n in near if n[0] < 0][:3]
             assert sorted(got.get((u, i), []))[:3] == want
 
+    best, spread = N.best_items(frame, frame.select("user_code").distinct(), 20, 3, 2.5, (1.0, 5.0), turns=2, size=10)
+    left_out = {r.item_code for r in spread.collect()}
+    rows = {(r.user_code, r.item_code): r.est for r in best.collect()}
+    assert 0 in left_out
+    assert set(rows) == {(u, i) for u in by_user for _, i, _ in train if i not in by_user[u] and i not in left_out}
+    for pair, est in rows.items():
+        near = sorted(got[pair])[:3]
+        assert math.isclose(est, sum(s * r for s, _, r in near) / sum(s for s, _, _ in near), abs_tol=1e-8)
+
 
 def test_a_popular_item_makes_no_row_for_each_pair_of_its_raters(spark):
     """3,000 raters of one item meet 9 million times; the tasks return ``k`` rows for each target."""
