@@ -20,28 +20,47 @@ from starlens.sources.tables import Tables, load_tables
 
 
 def _repeated(table: DataFrame, key: str) -> DataFrame:
-    """The rows whose key another row has too."""
-    again = table.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    return table.join(again.select(key), key, "left_semi")
+    """The keys that more than one row has."""
+    return table.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
 
 
-def _rules(t: Tables) -> Iterator[tuple[str, DataFrame, DataFrame]]:
+def _missing(table: DataFrame, key: str, others: DataFrame) -> DataFrame:
+    """The keys of ``table`` that ``others`` lack, null among them."""
+    return table.select(key).distinct().join(others.select(key), key, "left_anti")
+
+
+def _with_keys(table: DataFrame, keys: DataFrame, path: str) -> DataFrame:
+    """The rows of ``table`` that have one of the distinct ``keys``.
+
+    These are stored in ``path`` first: with their size known, a few go to all
+    tasks, and whole rows with their texts need not move.
+    """
+    keys.write.mode("errorifexists").parquet(path)
+    found = keys.sparkSession.read.parquet(path)
+    same = reduce(Column.__and__, [table[c].eqNullSafe(found[c]) for c in found.columns])
+    return table.join(found, same, "left_semi")
+
+
+def _rules(t: Tables, keys_dir: str) -> Iterator[tuple[str, DataFrame, DataFrame]]:
     """(rule, rows looked at, those that break it)."""
     members = t.users.groupBy("user_id").agg(F.min("member_since").alias("_since"))
     friends = t.users.select("user_id", F.explode(
         F.filter(friend_pieces(F.col("friends")), lambda f: ~f.isin("", "None"))).alias("friend"))
     stars, text = F.col("stars"), F.col("text")
     by_members = t.reviews.join(members, "user_id")
-
-    yield "business_key", t.businesses, _repeated(t.businesses, "business_id")
-    yield "user_key", t.users, _repeated(t.users, "user_id")
-    yield "review_key", t.reviews, _repeated(t.reviews, "review_id")
-    yield "review_business", t.reviews, t.reviews.join(t.businesses, "business_id", "left_anti")
-    yield "review_user", t.reviews, t.reviews.join(members, "user_id", "left_anti")
+    early = by_members.where("date < _since").select("user_id", "date").distinct()
+
+    for rule, table, keys in [
+            ("business_key", t.businesses, _repeated(t.businesses, "business_id")),
+            ("user_key", t.users, _repeated(t.users, "user_id")),
+            ("review_key", t.reviews, _repeated(t.reviews, "review_id")),
+            ("review_business", t.reviews, _missing(t.reviews, "business_id", t.businesses)),
+            ("review_user", t.reviews, _missing(t.reviews, "user_id", members))]:
+        yield rule, table, _with_keys(table, keys, f"{keys_dir}/{rule}")
     yield "friend_user", friends, friends.join(members.select(F.col("user_id").alias("friend")), "friend", "left_anti")
     yield "review_stars", t.reviews, t.reviews.where(stars.isNull() | F.isnan(stars) | (stars < 1) | (stars > 5))
     yield "review_text", t.reviews, t.reviews.where(text.isNull() | (strip(text) == ""))
-    yield "review_date", by_members, by_members.where("date < _since").drop("_since")
+    yield "review_date", by_members, _with_keys(t.reviews, early, f"{keys_dir}/review_date")
 
 
 def _stored_row(rule: str) -> list[Column]:
@@ -52,10 +71,11 @@ def dataset_audit(t: Tables, out_dir: str) -> DataFrame:
     """(rule, checked, broken) for every rule, also for those that nothing breaks.
 
     Repeated rows count each time. Stores (rule, row) of every row or friend id
-    that breaks a rule as ``offending``, the row as JSON, and the ``report``.
+    that breaks a rule as ``offending``, the row as JSON, the ``keys`` of the rules
+    on ids and dates, and the ``report``.
     """
     spark = t.users.sparkSession
-    rules = list(_rules(t))
+    rules = list(_rules(t, f"{out_dir}/keys"))
     for rule, _, broken in rules:
         broken.select(*_stored_row(rule)).write.mode("append").parquet(f"{out_dir}/offending")
     counts = spark.read.parquet(f"{out_dir}/offending").groupBy("rule").agg(F.count(F.lit(1)).alias("broken"))
