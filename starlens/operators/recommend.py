@@ -240,8 +240,8 @@ def prediction_diagnostics(predictions: DataFrame, train: DataFrame, n: int = 10
     training rating counts of its user and item (0 when unseen)."""
     users = train.groupBy("user_code").agg(F.count(F.lit(1)).alias("user_n_rated"))
     items = train.groupBy("item_code").agg(F.count(F.lit(1)).alias("item_n_rated"))
-    rows = predictions.select("user_code", "item_code", "stars", "est",
-                              F.abs(F.col("stars") - F.col("est")).alias("err"))
+    rows = cut_lineage(predictions.select("user_code", "item_code", "stars", "est",
+                                          F.abs(F.col("stars") - F.col("est")).alias("err")))
     best = rows.orderBy(F.col("err").asc(), "user_code", "item_code").limit(n) \
         .withColumn("tag", F.lit("best"))
     worst = rows.orderBy(F.col("err").desc(), "user_code", "item_code").limit(n) \

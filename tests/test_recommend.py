@@ -133,6 +133,21 @@ def test_holdout_and_diagnostics(spark):
     assert R.prediction_diagnostics(pred, R.training(split), n=0).count() == 0
 
 
+def test_diagnostics_predict_once(spark):
+    """The best and the worst come from the same predictions, not from two runs of the model."""
+    split = split_frame(spark, *random_ratings(5))
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            made.add(len(rows))
+            yield rows
+
+    rows = R.test_rows(split).selectExpr("*", "3D AS est")
+    assert R.prediction_diagnostics(rows.mapInPandas(count, rows.schema), R.training(split), n=3).count() == 6
+    assert made.value == rows.count()
+
+
 def test_split_sizes(spark):
     rows = [(u, i, 1.0 + (u * i) % 5, "x", "y") for u in range(30) for i in range(10)]
     ratings = spark.createDataFrame(rows, "user_code bigint, item_code bigint, stars double, "
