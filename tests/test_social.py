@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlens.operators import friends, graph, graph_parts, social
+from starlens.session import cut_lineage
 from starlens.sources.tables import REVIEW_SCHEMA, USER_SCHEMA, load_tables
 
 
@@ -204,6 +205,25 @@ def test_sampled_closeness_is_exact_with_all_targets_and_close_with_half(spark):
         assert half[u] == pytest.approx(c, rel=0.2) if reach >= 20 else abs(half[u] - c) < 0.02
 
 
+def _winding_path(spark, steps=24, apart=1 << 17):
+    """A path of ``steps`` nodes, neighbours ``apart`` numbers from each other, as a graph in parts."""
+    path = [i // 2 + i % 2 * apart for i in range(steps)]
+    edges = spark.createDataFrame(list(zip(path, path[1:])), "src long, dst long")
+    return path, graph_parts.part_graph(apart + steps, edges)
+
+
+@pytest.mark.parametrize("near", [True, False])
+def test_distances_between_far_numbers_take_few_rounds(spark, monkeypatch, near):
+    path, graph_in_parts = _winding_path(spark)
+    stored = []
+    monkeypatch.setattr(graph_parts, "cut_lineage", lambda rows: stored.append(rows) or cut_lineage(rows))
+    targets = spark.createDataFrame([(path[-1], 0), (path[-2], 70)], "node long, number long")
+    got = {r.node: (r.reached, r.dist_sum) for r in graph_parts.distance_sums(graph_in_parts, targets, near=near).collect()}
+    left = range(len(path) - 1, 1, -1)
+    assert got == {node: (2, 2 * n - 1) for node, n in zip(path, left)} | {path[-2]: (1, 1)}
+    assert len(stored) < 10
+
+
 def test_label_propagation_two_cliques(spark):
     rows = [("a1", "a2, a3", "", 0, 1), ("a2", "a1, a3", "", 0, 1), ("a3", "a1, a2", "", 0, 1),
             ("b1", "b2, b3", "", 0, 1), ("b2", "b1, b3", "", 0, 1), ("b3", "b1, b2", "", 0, 1),
