@@ -224,6 +224,15 @@ def test_distances_between_far_numbers_take_few_rounds(spark, monkeypatch, near)
     assert len(stored) < 10
 
 
+def test_paths_between_far_numbers_take_few_rounds(spark, monkeypatch):
+    path, graph_in_parts = _winding_path(spark)
+    stored = []
+    monkeypatch.setattr(graph_parts, "cut_lineage", lambda rows: stored.append(rows) or cut_lineage(rows))
+    found = graph_parts.dependencies(graph_in_parts, spark.createDataFrame([(path[0], 0)], "node long, number long"))
+    assert {r.node: r.delta for r in found.collect()} == {node: len(path) - 2 - i for i, node in enumerate(path[1:])}
+    assert len(stored) < 12
+
+
 def test_label_propagation_two_cliques(spark):
     rows = [("a1", "a2, a3", "", 0, 1), ("a2", "a1, a3", "", 0, 1), ("a3", "a1, a2", "", 0, 1),
             ("b1", "b2, b3", "", 0, 1), ("b2", "b1, b3", "", 0, 1), ("b3", "b1, b2", "", 0, 1),
