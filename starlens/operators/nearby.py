@@ -5,6 +5,11 @@ as wide as the radius. A business stays in its own cell and looks for others in
 the few cells that its circle touches, so a pair meets in one cell only,
 however many categories it shares. Totals combine within each task; pairs never
 move, and adaptive execution splits the cell of a busy town centre.
+
+Pairs in a cell still grow with the square of its businesses, so a pair must be
+cheap to judge: by the straight line between two points of a globe of radius 1,
+and by one bit for each frequent category. Only pairs very close to the limit,
+or with nothing but rare categories in common, need more.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from starlens.operators.prep import open_businesses
 from starlens.sources.tables import load_tables
 
 EARTH_KM = 6371.0
+OWN_BITS = 63  # the most frequent categories; the others share one more bit
 
 
 def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
@@ -34,6 +40,16 @@ def _cells_in_band(band: Column, height: float) -> Column:
     return F.greatest(F.floor(360 / height * F.cos(F.radians(F.least(edge, F.lit(90.0))))), F.lit(1))
 
 
+def _kind_bits(placed: DataFrame) -> Column:
+    """The categories in ``kinds`` as the bits of one number."""
+    common = (placed.select(F.explode("kinds").alias("kind")).groupBy("kind").agg(F.count(F.lit(1)).alias("_n"))
+              .orderBy(F.col("_n").desc(), "kind").limit(OWN_BITS).collect())
+    known, one = F.array(*[F.lit(row.kind) for row in common]).cast("array<string>"), F.lit(1).cast("long")
+    place = lambda kind: F.coalesce(F.nullif(F.array_position(known, kind), F.lit(0)) - 1, F.lit(OWN_BITS)).cast("int")
+    return F.aggregate("kinds", F.lit(0).cast("long"),
+                       lambda bits, kind: bits.bitwiseOR(F.call_function("shiftleft", one, place(kind))))
+
+
 def nearby_competitors(businesses: DataFrame, radius: float = 5.0) -> DataFrame:
     """(business_id, competitors, better, mean_stars) of every open business.
 
@@ -48,6 +64,9 @@ def nearby_competitors(businesses: DataFrame, radius: float = 5.0) -> DataFrame:
               .where((F.size("kinds") > 0) & ~F.isnan("lat") & ~F.isnan("lon")))
     height = math.degrees(radius / EARTH_KM) * 1.001
     lat, lon = F.col("lat"), F.col("lon")
+    flat = F.cos(F.radians(lat))
+    placed = placed.select("*", _kind_bits(placed).alias("bits"), (flat * F.cos(F.radians(lon))).alias("x"),
+                           (flat * F.sin(F.radians(lon))).alias("y"), F.sin(F.radians(lat)).alias("z"))
     band = F.floor((lat + 90) / height)
     cell = lambda lon, cells: F.floor((lon + 180) / 360 * cells)
     homes = (placed.withColumn("band", band).withColumn("_cells", _cells_in_band(F.col("band"), height))
@@ -62,8 +81,14 @@ def nearby_competitors(businesses: DataFrame, radius: float = 5.0) -> DataFrame:
                .withColumn("_cells", _cells_in_band(F.col("band"), height))
                .withColumn("cell", F.explode(F.sequence(first, last)))
                .withColumn("cell", F.pmod("cell", F.col("_cells"))).drop("_cells"))
-    near = (distance_km(lat, lon, F.col("_lat"), F.col("_lon")) <= radius) & F.arrays_overlap("kinds", "_kinds")
-    found = (seekers.join(homes, ["band", "cell"]).where((F.col("business_id") != F.col("_business_id")) & near)
+    line = sum((F.col(c) - F.col(f"_{c}")) * (F.col(c) - F.col(f"_{c}")) for c in "xyz")
+    longest = 2 * math.sin(min(radius / EARTH_KM, math.pi) / 2)
+    unsure = longest * 1e-14  # far more than the rounding of ``line``
+    near = (line < longest ** 2 - unsure) | (
+        (line <= longest ** 2 + unsure) & (distance_km(lat, lon, F.col("_lat"), F.col("_lon")) <= radius))
+    both = F.col("bits").bitwiseAND(F.col("_bits"))
+    alike = (both.bitwiseAND(F.lit((1 << OWN_BITS) - 1)) != 0) | ((both != 0) & F.arrays_overlap("kinds", "_kinds"))
+    found = (seekers.join(homes, ["band", "cell"]).where(near & alike & (F.col("business_id") != F.col("_business_id")))
              .groupBy("business_id").agg(F.count(F.lit(1)).alias("competitors"),
                                          F.count(F.when(F.col("_stars") > F.col("stars"), 1)).alias("better"),
                                          F.avg("_stars").alias("mean_stars")))
