@@ -8,7 +8,10 @@ import math
 import os
 import random
 import tempfile
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +77,23 @@ def test_implicit_steps_do_not_depend_on_blocks(spark, split, monkeypatch):
         assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
 
 
+def test_a_block_of_ratings_needs_little_more_memory_than_its_vectors():
+    ratings, width = FZ.RATINGS_IN_BLOCK, 50
+    rng = np.random.default_rng(1)
+    vectors = lambda n: pa.array(list(rng.normal(size=(n, width))))
+    one_each = lambda values: pa.array([[value] for value in values])
+    code = np.arange(ratings)
+    users = pa.table({"code": code, "bias": np.zeros(ratings), "factors": vectors(ratings), "items": one_each(code % 500),
+                      "stars": one_each(rng.integers(1, 6, ratings).astype(float))})
+    items = pa.table({"item_code": code[:500], "bias": np.zeros(500), "factors": vectors(500), "y": vectors(500)})
+    tracemalloc.start()
+    moved = FZ._implicit_step(3.0, 0.5, 0.05)(users, items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert moved.num_rows == ratings + 500
+    assert peak < 3 * ratings * width * 8
+
+
 def test_unknown_sides_drop_terms(spark, split):
     _, model = FZ.biased_factorization(split, factors=4, rounds=3)
     pairs = spark.createDataFrame([(10_000, 10_000, 3.0)], "user_code bigint, item_code bigint, stars double")
